@@ -8,9 +8,11 @@ and pushes its date filters through the cleaning window.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tasklens.operators import breakdowns, cleaning, scores
+from tasklens.operators import breakdowns, cleaning, filters, insights, rankings, scores, wellbeing
 from tasklens.schema import DEFAULT_AS_OF
 from tasklens.sources.tables import read_table, write_version
 
@@ -130,3 +132,104 @@ def distinct_categories(spark, data_dir):
 
 def task_names(spark, data_dir):
     return breakdowns.task_names(clean_log(spark, data_dir))
+
+
+# -- filters -----------------------------------------------------------------
+
+def filter_date_range(spark, data_dir):
+    return filters.filter_date_range(clean_log(spark, data_dir), None, AS_OF).select("task_id", "user_id", "date")
+
+
+def filter_days_back(spark, data_dir):
+    return filters.filter_days_back(clean_log(spark, data_dir), AS_OF, 7).select("task_id", "user_id", "date")
+
+
+def filter_recent(spark, data_dir):
+    now = dt.datetime.combine(AS_OF, dt.time(12, 0))
+    return filters.filter_recent(clean_log(spark, data_dir), now, 7).select("task_id", "user_id", "date")
+
+
+def filter_facets(spark, data_dir):
+    """The dashboard facet filter with last 30 days, High priority, pending tasks."""
+    out = filters.filter_facets(clean_log(spark, data_dir), AS_OF, period_days=30, priority="High", status="pending")
+    return out.select("task_id", "user_id", "matched", "total")
+
+
+def pending_today(spark, data_dir):
+    return filters.pending_today(clean_log(spark, data_dir), AS_OF)
+
+
+def focus_energy_points(spark, data_dir):
+    return filters.focus_energy_points(clean_log(spark, data_dir))
+
+
+# -- rankings and insights ----------------------------------------------------
+
+def recent_tasks(spark, data_dir):
+    return rankings.recent_tasks(clean_log(spark, data_dir))
+
+
+def best_category(spark, data_dir):
+    return rankings.best_category(clean_log(spark, data_dir))
+
+
+def busiest_hour(spark, data_dir):
+    return rankings.busiest_hour(clean_log(spark, data_dir))
+
+
+def busiest_date(spark, data_dir):
+    return rankings.busiest_date(clean_log(spark, data_dir))
+
+
+def best_mood(spark, data_dir):
+    return rankings.best_mood(clean_log(spark, data_dir))
+
+
+def heatmap_peaks(spark, data_dir):
+    return rankings.heatmap_peaks(clean_log(spark, data_dir))
+
+
+def insight_difficulty(spark, data_dir):
+    return insights.insight_difficulty(clean_log(spark, data_dir))
+
+
+def insight_energy(spark, data_dir):
+    return insights.insight_energy(clean_log(spark, data_dir))
+
+
+def insight_duration(spark, data_dir):
+    return insights.insight_duration(clean_log(spark, data_dir))
+
+
+def insight_category(spark, data_dir):
+    return insights.insight_category(clean_log(spark, data_dir))
+
+
+def insight_time_of_day(spark, data_dir):
+    return insights.insight_time_of_day(clean_log(spark, data_dir))
+
+
+def insights_report(spark, data_dir):
+    return insights.insights_report(clean_log(spark, data_dir))
+
+
+# -- wellbeing ---------------------------------------------------------------
+
+def peak_hours(spark, data_dir):
+    return wellbeing.peak_hours(clean_log(spark, data_dir))
+
+
+def weekly_summary(spark, data_dir):
+    return wellbeing.weekly_summary(clean_log(spark, data_dir), AS_OF)
+
+
+def burnout_risk(spark, data_dir):
+    return wellbeing.burnout_risk(clean_log(spark, data_dir), AS_OF)
+
+
+def workload_advice(spark, data_dir):
+    return wellbeing.workload_advice(clean_log(spark, data_dir), AS_OF)
+
+
+def unlogged_days(spark, data_dir):
+    return wellbeing.unlogged_days(clean_log(spark, data_dir), AS_OF)

@@ -47,7 +47,9 @@ def with_clean(sql: str) -> str:
 def _norm(v):
     import math
 
-    if v is None:
+    import pandas as pd
+
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
