@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasklens.operators import breakdowns, cleaning, filters, insights, rankings, scores, wellbeing
+from tasklens.operators import breakdowns, cleaning, filters, forecast, insights, rankings, scores, series, wellbeing
 from tasklens.schema import DEFAULT_AS_OF
 from tasklens.sources.tables import read_table, write_version
 
@@ -233,3 +233,92 @@ def workload_advice(spark, data_dir):
 
 def unlogged_days(spark, data_dir):
     return wellbeing.unlogged_days(clean_log(spark, data_dir), AS_OF)
+
+
+# -- series and forecasts ----------------------------------------------------
+
+def daily_series(spark, data_dir):
+    return series.daily_series(clean_log(spark, data_dir))
+
+
+def weekly_series(spark, data_dir):
+    return series.weekly_series(clean_log(spark, data_dir))
+
+
+def rolling_mean(spark, data_dir):
+    return series.rolling_mean(series.metric_series(clean_log(spark, data_dir), "minutes"), 7)
+
+
+def exp_smoothing(spark, data_dir):
+    return series.exp_smoothing(series.metric_series(clean_log(spark, data_dir), "minutes"), 0.3)
+
+
+def forecast_moving_average(spark, data_dir):
+    return forecast.forecast(series.metric_series(clean_log(spark, data_dir), "tasks"), "moving_average", 7, window=7)
+
+
+def forecast_exp_smoothing(spark, data_dir):
+    return forecast.forecast(series.metric_series(clean_log(spark, data_dir), "minutes"), "exp_smoothing", 7, alpha=0.3)
+
+
+def forecast_workload(spark, data_dir):
+    return forecast.dashboard_forecast("workload_hours", series.metric_series(clean_log(spark, data_dir), "minutes"))
+
+
+def forecast_productivity(spark, data_dir):
+    daily = series.daily_aggregate(clean_log(spark, data_dir))
+    return forecast.dashboard_forecast("productivity", forecast.productivity_series(daily))
+
+
+def forecast_task_count(spark, data_dir):
+    return forecast.dashboard_forecast("tasks", series.metric_series(clean_log(spark, data_dir), "tasks"))
+
+
+def forecast_completion_rate(spark, data_dir):
+    return forecast.dashboard_forecast(
+        "completion_rate", series.metric_series(clean_log(spark, data_dir), "completion_pct"))
+
+
+def _panel(spark, data_dir, seed=None):
+    """The forecast panel over a daily aggregate written once and shared by all four metrics."""
+    daily = write_version(series.daily_aggregate(clean_log(spark, data_dir)), spark, "daily_aggregate")
+    return forecast.forecast_panel(None, daily=daily, seed=seed)
+
+
+def forecast_panel(spark, data_dir):
+    """History and forecasts of the four dashboard metrics, written as a table.
+
+    The daily aggregate is written once and read back, so the four metric
+    branches share it instead of each re-reading and re-cleaning the log.
+    """
+    return write_version(_panel(spark, data_dir), spark, "forecast_panel").drop("step")
+
+
+def forecast_summary(spark, data_dir):
+    return forecast.forecast_summary(_panel(spark, data_dir))
+
+
+def forecast_insights(spark, data_dir):
+    return forecast.forecast_insights(forecast.forecast_summary(_panel(spark, data_dir)))
+
+
+def forecast_advice(spark, data_dir):
+    return forecast.forecast_advice(forecast.forecast_summary(_panel(spark, data_dir)))
+
+
+def forecast_bands(spark, data_dir):
+    return forecast.forecast_bands(_panel(spark, data_dir))
+
+
+def forecast_trend_line(spark, data_dir):
+    return forecast.forecast_trend_line(_panel(spark, data_dir))
+
+
+def forecast_outlook(spark, data_dir):
+    return forecast.forecast_outlook(_panel(spark, data_dir))
+
+
+def forecast_with_noise(spark, data_dir, seed: int = 42):
+    """The dashboard forecasts with seeded noise; the same seed gives the same values."""
+    panel = _panel(spark, data_dir, seed=seed)
+    return panel.filter("kind = 'forecast'").select("user_id", "metric", "step", "date", "value")
