@@ -11,8 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tasklens.operators import breakdowns, cleaning, filters, forecast, insights, rankings, scores, series, wellbeing
+from tasklens.operators import (
+    breakdowns, cleaning, filters, forecast, insights, rankings, schedule, scores, series, wellbeing,
+)
+from tasklens.sources import imports
 from tasklens.schema import DEFAULT_AS_OF
 from tasklens.sources.tables import read_table, write_version
 
@@ -322,3 +326,52 @@ def forecast_with_noise(spark, data_dir, seed: int = 42):
     """The dashboard forecasts with seeded noise; the same seed gives the same values."""
     panel = _panel(spark, data_dir, seed=seed)
     return panel.filter("kind = 'forecast'").select("user_id", "metric", "step", "date", "value")
+
+
+# -- schedule, edits and imports ------------------------------------------------
+
+def overlap_check(spark, data_dir):
+    return schedule.overlap_check(clean_log(spark, data_dir))
+
+
+def add_tasks(spark, data_dir):
+    """Admit the submitted requests in order and write the new log version with the accepted rows."""
+    log = clean_log(spark, data_dir)
+    requests = read_table(spark, data_dir, "task_requests")
+    status = write_version(schedule.admit_requests(log, requests), spark, "request_status")
+    new_log = log.unionByName(schedule.accepted_rows(requests, status, task_log(spark, data_dir)))
+    write_version(new_log, spark, "task_log")
+    return status
+
+
+def apply_task_edits(spark, data_dir):
+    """Apply completion marks and deletions; the edited log is written as a new version."""
+    edits = read_table(spark, data_dir, "task_edits")
+    return write_version(schedule.apply_task_edits(clean_log(spark, data_dir), edits), spark, "task_log")
+
+
+def _ingest(spark, data_dir, per_file=False):
+    return imports.ingest_task_files(read_table(spark, data_dir, "task_imports"), per_file)
+
+
+def ingest_task_files(spark, data_dir):
+    """Parse uploaded lines; clean rows and quarantined lines are written as tables."""
+    clean, quarantine = _ingest(spark, data_dir)
+    write_version(quarantine, spark, "import_quarantine")
+    return write_version(clean, spark, "import_rows").drop("received_at")
+
+
+def validate_files(spark, data_dir):
+    return imports.validate_files(read_table(spark, data_dir, "task_imports"))
+
+
+def import_preview(spark, data_dir):
+    return imports.import_preview(read_table(spark, data_dir, "task_imports"))
+
+
+def import_merge(spark, data_dir):
+    """Merge clean import rows into the clean log and write the merged log as a new version."""
+    clean_rows, _ = _ingest(spark, data_dir)
+    first = task_log(spark, data_dir).agg((F.coalesce(F.max("task_id"), F.lit(0)) + 1).alias("first"))
+    merged = schedule.import_merge(clean_log(spark, data_dir), clean_rows, first)
+    return write_version(merged, spark, "task_log")
