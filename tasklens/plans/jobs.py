@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklens.operators import (
-    breakdowns, cleaning, filters, forecast, insights, rankings, schedule, scores, series, wellbeing,
+    breakdowns, cleaning, features, filters, forecast, insights, rankings, recommend, schedule, scores, series,
+    wellbeing,
 )
 from tasklens.sources import imports
 from tasklens.schema import DEFAULT_AS_OF
@@ -375,3 +376,64 @@ def import_merge(spark, data_dir):
     first = task_log(spark, data_dir).agg((F.coalesce(F.max("task_id"), F.lit(0)) + 1).alias("first"))
     merged = schedule.import_merge(clean_log(spark, data_dir), clean_rows, first)
     return write_version(merged, spark, "task_log")
+
+
+# -- features and recommendations ------------------------------------------------
+
+def _docs(log):
+    return log.select("user_id", "task_id", features.combined_text(log).alias("text"))
+
+
+def label_dictionary(spark, data_dir):
+    return features.label_dictionary(clean_log(spark, data_dir))
+
+
+def label_encode(spark, data_dir):
+    log = clean_log(spark, data_dir)
+    enc = features.label_encode(log, features.label_dictionary(log))
+    return enc.select("task_id", *[f"{c}_encoded" for c in features.CATEGORICALS])
+
+
+def combined_text(spark, data_dir):
+    return _docs(clean_log(spark, data_dir))
+
+
+def tfidf_vocabulary(spark, data_dir):
+    return features.tfidf_vocabulary(_docs(clean_log(spark, data_dir)), min_df=2)
+
+
+def tfidf_vectors(spark, data_dir):
+    docs = _docs(clean_log(spark, data_dir))
+    return features.tfidf_vectors(docs, features.tfidf_vocabulary(docs, min_df=2))
+
+
+def feature_matrix(spark, data_dir):
+    log = clean_log(spark, data_dir)
+    return features.feature_matrix(log, features.label_dictionary(log))
+
+
+def model_features(spark, data_dir):
+    log = clean_log(spark, data_dir)
+    return features.model_features(log, features.label_dictionary(log))
+
+
+def impute_features(spark, data_dir):
+    return features.impute_features(clean_log(spark, data_dir))
+
+
+def similarity_features(spark, data_dir):
+    return features.similarity_features(clean_log(spark, data_dir))
+
+
+def recommendation_context(spark, data_dir):
+    return recommend.recommendation_context(clean_log(spark, data_dir), read_table(spark, data_dir, "rec_queries"))
+
+
+def recommend_tasks(spark, data_dir):
+    return recommend.recommend_tasks(clean_log(spark, data_dir), read_table(spark, data_dir, "rec_queries"))
+
+
+def recommendation_reasons(spark, data_dir):
+    log = clean_log(spark, data_dir)
+    queries = read_table(spark, data_dir, "rec_queries")
+    return recommend.recommendation_reasons(log, queries, recommend.recommend_tasks(log, queries))
