@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tasklens.operators import (
     breakdowns, cleaning, features, filters, forecast, insights, rankings, recommend, schedule, scores, series,
-    wellbeing,
+    dashboard, models, sketches, wellbeing,
 )
-from tasklens.sources import imports
+from tasklens.sources import csv_io, imports
 from tasklens.schema import DEFAULT_AS_OF
-from tasklens.sources.tables import read_table, write_version
+from tasklens.sources.tables import new_version_path, read_table, write_version
 
 AS_OF = DEFAULT_AS_OF
 
@@ -437,3 +437,86 @@ def recommendation_reasons(spark, data_dir):
     log = clean_log(spark, data_dir)
     queries = read_table(spark, data_dir, "rec_queries")
     return recommend.recommendation_reasons(log, queries, recommend.recommend_tasks(log, queries))
+
+
+# -- models --------------------------------------------------------------------
+
+def _save_model(spark, model, dictionary, name):
+    """Save a fitted model with its label dictionary under a fresh shared path."""
+    path = new_version_path(spark, name)
+    model.write().save(f"{path}/model")
+    dictionary.write.parquet(f"{path}/dictionary")
+    return path
+
+
+def _completion(spark, data_dir):
+    log = clean_log(spark, data_dir)
+    dictionary = write_version(features.label_dictionary(log), spark, "label_dictionary")
+    feats = write_version(features.model_features(log, dictionary), spark, "model_features")
+    model, metrics = models.train_completion(feats)
+    return model, metrics, dictionary
+
+
+def _duration(spark, data_dir):
+    log = clean_log(spark, data_dir)
+    dictionary = write_version(features.label_dictionary(log), spark, "label_dictionary")
+    feats = write_version(models.duration_features(log, dictionary), spark, "duration_features")
+    model, metrics = models.train_duration(feats)
+    return model, metrics, dictionary
+
+
+def _no_rows(spark, schema):
+    return spark.createDataFrame([], schema)
+
+
+def train_completion_model(spark, data_dir):
+    """Train the completion forest, save it with its dictionary, and report held-out accuracy."""
+    model, metrics, dictionary = _completion(spark, data_dir)
+    if model is None:
+        return _no_rows(spark, "rows_train long, rows_test long, accuracy double, majority_share double")
+    _save_model(spark, model, dictionary, "completion_model")
+    return metrics
+
+
+def train_duration_model(spark, data_dir):
+    """Train the duration forest, save it with its dictionary, and report held-out MAE."""
+    model, metrics, dictionary = _duration(spark, data_dir)
+    if model is None:
+        return _no_rows(spark, "rows_train long, rows_test long, mae double, baseline_mae double")
+    _save_model(spark, model, dictionary, "duration_model")
+    return metrics
+
+
+def predict_completion(spark, data_dir):
+    model, _, dictionary = _completion(spark, data_dir)
+    return models.predict_completion(model, read_table(spark, data_dir, "task_requests"), dictionary)
+
+
+def predict_duration(spark, data_dir):
+    model, _, dictionary = _duration(spark, data_dir)
+    return models.predict_duration(model, read_table(spark, data_dir, "task_requests"), dictionary)
+
+
+# -- sketches, dashboard and export ----------------------------------------------
+
+def approx_duration_quantiles(spark, data_dir):
+    return sketches.approx_duration_quantiles(clean_log(spark, data_dir))
+
+
+def approx_distinct_tasks(spark, data_dir):
+    return sketches.approx_distinct_tasks(clean_log(spark, data_dir))
+
+
+def user_dashboard(spark, data_dir, as_of=AS_OF):
+    """Dashboard table stamped with ``as_of``: the log is cleaned once and every figure reads that copy."""
+    log = write_version(clean_log(spark, data_dir), spark, "clean_tasks")
+    board = dashboard.user_dashboard(log, as_of)
+    return write_version(board, spark, "user_dashboard", stamp=as_of.strftime("%Y%m%d"))
+
+
+def export_snapshot(spark, data_dir, as_of=AS_OF):
+    """Export the clean log as header CSV into a folder named for ``as_of`` (yyyyMMdd)."""
+    log = clean_log(spark, data_dir)
+    folder = new_version_path(spark, "exports") + "/tasks_" + as_of.strftime("%Y%m%d")
+    csv_io.write_task_csv(log, folder)
+    return csv_io.as_text(log)
