@@ -49,7 +49,7 @@ def _norm(v):
 
     import pandas as pd
 
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
