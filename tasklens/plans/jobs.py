@@ -32,6 +32,11 @@ def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_tasks(task_log(spark, data_dir))
 
 
+def written_clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean log written once to the shared folder, for jobs that read it in several branches."""
+    return write_version(clean_log(spark, data_dir), spark, "clean_tasks")
+
+
 # -- cleaning and quality ----------------------------------------------------
 
 def clean_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,12 +408,12 @@ def tfidf_vocabulary(spark, data_dir):
 
 
 def tfidf_vectors(spark, data_dir):
-    docs = _docs(clean_log(spark, data_dir))
+    docs = _docs(written_clean_log(spark, data_dir))
     return features.tfidf_vectors(docs, features.tfidf_vocabulary(docs, min_df=2))
 
 
 def feature_matrix(spark, data_dir):
-    log = clean_log(spark, data_dir)
+    log = written_clean_log(spark, data_dir)
     return features.feature_matrix(log, features.label_dictionary(log))
 
 
@@ -422,7 +427,7 @@ def impute_features(spark, data_dir):
 
 
 def similarity_features(spark, data_dir):
-    return features.similarity_features(clean_log(spark, data_dir))
+    return features.similarity_features(written_clean_log(spark, data_dir))
 
 
 def recommendation_context(spark, data_dir):
@@ -430,11 +435,11 @@ def recommendation_context(spark, data_dir):
 
 
 def recommend_tasks(spark, data_dir):
-    return recommend.recommend_tasks(clean_log(spark, data_dir), read_table(spark, data_dir, "rec_queries"))
+    return recommend.recommend_tasks(written_clean_log(spark, data_dir), read_table(spark, data_dir, "rec_queries"))
 
 
 def recommendation_reasons(spark, data_dir):
-    log = clean_log(spark, data_dir)
+    log = written_clean_log(spark, data_dir)
     queries = read_table(spark, data_dir, "rec_queries")
     return recommend.recommendation_reasons(log, queries, recommend.recommend_tasks(log, queries))
 
@@ -509,7 +514,7 @@ def approx_distinct_tasks(spark, data_dir):
 
 def user_dashboard(spark, data_dir, as_of=AS_OF):
     """Dashboard table stamped with ``as_of``: the log is cleaned once and every figure reads that copy."""
-    log = write_version(clean_log(spark, data_dir), spark, "clean_tasks")
+    log = written_clean_log(spark, data_dir)
     board = dashboard.user_dashboard(log, as_of)
     return write_version(board, spark, "user_dashboard", stamp=as_of.strftime("%Y%m%d"))
 
