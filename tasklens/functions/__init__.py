@@ -5,6 +5,8 @@ from tasklens.functions.columns import (
     argmax_key,
     argmin_key,
     clip,
+    exact_avg,
+    exact_sum,
     hour_label,
     normalize_name,
     parse_tags,

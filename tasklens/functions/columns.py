@@ -70,3 +70,17 @@ def hour_label(hour, wrap: bool, sep: str) -> Column:
     h = _c(hour)
     nxt = (h + 1) % 24 if wrap else h + 1
     return F.format_string(f"%02d:00{sep}%02d:00", h, nxt)
+
+
+def exact_sum(c) -> Column:
+    """Sum of a double column as an exact decimal, returned as double.
+
+    Used where the result is rounded: a floating-point sum depends on the
+    order partitions are added, which can move a value across a rounding tie.
+    """
+    return F.sum(_c(c).cast("decimal(38,9)")).cast("double")
+
+
+def exact_avg(c) -> Column:
+    """Mean from an exact decimal sum (nulls ignored, as in ``avg``)."""
+    return exact_sum(c) / F.count(_c(c))

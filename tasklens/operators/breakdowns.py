@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasklens.functions import pct, r1
+from tasklens.functions import exact_avg, exact_sum, pct, r1
 
 BY = ("user_id",)
 
@@ -116,7 +116,7 @@ def week_start(c="date") -> F.Column:
 def weekly_trend(df: DataFrame, by=BY) -> DataFrame:
     """Per Monday-start week: minutes, hours, completions, tasks, completion % and minutes per task."""
     agg = df.groupBy(*by, week_start().alias("week_start")).agg(
-        F.sum("time_taken").alias("minutes"),
+        exact_sum("time_taken").alias("minutes"),
         F.count_if("completed").alias("completed"),
         F.count(F.lit(1)).alias("tasks"),
     )
@@ -135,7 +135,7 @@ def weekly_trend(df: DataFrame, by=BY) -> DataFrame:
 def mood_impact(df: DataFrame, by=BY) -> DataFrame:
     """Rounded mean minutes and completion percent per recorded mood ('unknown' left out)."""
     agg = df.filter(F.col("mood") != "unknown").groupBy(*by, "mood").agg(
-        F.avg("time_taken").alias("_mean"), F.count_if("completed").alias("_done"), F.count(F.lit(1)).alias("tasks")
+        exact_avg("time_taken").alias("_mean"), F.count_if("completed").alias("_done"), F.count(F.lit(1)).alias("tasks")
     )
     return agg.select(
         *by, "mood", r1(F.col("_mean")).alias("mean_minutes"),
@@ -272,13 +272,13 @@ SELECT user_id, week_start, minutes, minutes / 60.0 AS hours, completed, tasks,
        round_even(completed::DOUBLE / tasks * 100.0 * 10, 0) / 10 AS completion_pct,
        round_even(minutes / tasks * 10, 0) / 10 AS minutes_per_task
 FROM (SELECT user_id, CAST(date - CAST(isodow(date) - 1 AS INTEGER) AS DATE) AS week_start,
-             sum(time_taken) AS minutes, count(*) FILTER (WHERE completed)::BIGINT AS completed,
+             sum(time_taken::DECIMAL(38,9))::DOUBLE AS minutes, count(*) FILTER (WHERE completed)::BIGINT AS completed,
              count(*)::BIGINT AS tasks
       FROM clean GROUP BY ALL) a
 """
 
 MOOD_IMPACT_SQL = """
-SELECT user_id, mood, round_even(avg(time_taken) * 10, 0) / 10 AS mean_minutes,
+SELECT user_id, mood, round_even(sum(time_taken::DECIMAL(38,9))::DOUBLE / count(*) * 10, 0) / 10 AS mean_minutes,
        round_even((count(*) FILTER (WHERE completed))::DOUBLE / count(*) * 100.0 * 10, 0) / 10 AS completion_pct,
        count(*)::BIGINT AS tasks
 FROM clean WHERE mood <> 'unknown' GROUP BY user_id, mood

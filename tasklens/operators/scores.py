@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasklens.functions import r1
+from tasklens.functions import exact_sum, r1
 from tasklens.schema import PRODUCTIVE_CATEGORIES
 
 BY = ("user_id",)
@@ -26,8 +26,9 @@ def score_parts(productive=PRODUCTIVE_CATEGORIES) -> list[Column]:
     """Aggregates behind the productivity score (unrounded)."""
     done = F.col("completed")
     return [
-        F.sum(F.when(done & F.col("category").isin(*productive), F.col("time_taken")).otherwise(0.0)).alias("_productive"),
-        F.sum("time_taken").alias("_total"),
+        exact_sum(F.when(done & F.col("category").isin(*productive), F.col("time_taken")).otherwise(0.0))
+        .alias("_productive"),
+        exact_sum("time_taken").alias("_total"),
         F.count_if(done).alias("_completed"),
         F.count(F.lit(1)).alias("_rows"),
     ]
@@ -144,8 +145,8 @@ SELECT user_id,
 FROM (
   SELECT user_id,
          sum(CASE WHEN completed AND category IN ('Coding', 'Academics', 'Development', 'Project')
-                  THEN time_taken ELSE 0.0 END) AS productive,
-         sum(time_taken) AS total, count(*) FILTER (WHERE completed) AS done, count(*) AS n
+                  THEN time_taken ELSE 0.0 END::DECIMAL(38,9))::DOUBLE AS productive,
+         sum(time_taken::DECIMAL(38,9))::DOUBLE AS total, count(*) FILTER (WHERE completed) AS done, count(*) AS n
   FROM clean GROUP BY user_id
 ) a
 """
@@ -190,8 +191,8 @@ FROM (
   FROM (
     SELECT user_id,
            sum(CASE WHEN completed AND category IN ('Coding', 'Academics', 'Development', 'Project')
-                    THEN time_taken ELSE 0.0 END) AS productive,
-           sum(time_taken) AS total, count(*) FILTER (WHERE completed) AS done, count(*) AS n
+                    THEN time_taken ELSE 0.0 END::DECIMAL(38,9))::DOUBLE AS productive,
+           sum(time_taken::DECIMAL(38,9))::DOUBLE AS total, count(*) FILTER (WHERE completed) AS done, count(*) AS n
     FROM clean GROUP BY user_id
   ) a
 ) b
@@ -206,8 +207,8 @@ SELECT round_even(((CASE WHEN total = 0 THEN 0.0 ELSE productive / total END) *
        n AS tasks, done AS completed, total / 60.0 AS hours, users
 FROM (
   SELECT sum(CASE WHEN completed AND category IN ('Coding', 'Academics', 'Development', 'Project')
-                  THEN time_taken ELSE 0.0 END) AS productive,
-         sum(time_taken) AS total, (count(*) FILTER (WHERE completed))::BIGINT AS done, count(*)::BIGINT AS n,
+                  THEN time_taken ELSE 0.0 END::DECIMAL(38,9))::DOUBLE AS productive,
+         sum(time_taken::DECIMAL(38,9))::DOUBLE AS total, (count(*) FILTER (WHERE completed))::BIGINT AS done, count(*)::BIGINT AS n,
          count(DISTINCT user_id)::BIGINT AS users
   FROM clean
 ) a

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasklens.functions import hour_label, r1
+from tasklens.functions import exact_avg, hour_label, r1
 from tasklens.schema import REST_CATEGORIES
 
 BY = ("user_id",)
@@ -24,7 +24,7 @@ def _days(n: int) -> dt.timedelta:
 def peak_hours(df: DataFrame, top: int = 3, min_tasks: int = 2, by=BY) -> DataFrame:
     """Best start hours by completion % + min(mean hours, 2) x 10, rounded; ties to the earlier hour."""
     agg = df.groupBy(*by, F.hour("start_time").alias("hour")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("completed").alias("done"), F.avg("time_taken").alias("mean")
+        F.count(F.lit(1)).alias("n"), F.count_if("completed").alias("done"), exact_avg("time_taken").alias("mean")
     ).filter(F.col("n") >= min_tasks)
     score = r1(F.col("done") / F.col("n") * 100.0 + F.least(F.col("mean") / 60.0, F.lit(2.0)) * 10.0)
     scored = agg.select(*by, "hour", score.alias("score"))
@@ -132,7 +132,8 @@ SELECT user_id, rank, hour, printf('%02d:00-%02d:00', hour, (hour + 1) % 24) AS
   SELECT user_id, hour, score, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, hour) AS rank FROM (
     SELECT user_id, hour(start_time)::INTEGER AS hour,
            round_even(((count(*) FILTER (WHERE completed))::DOUBLE / count(*) * 100.0
-                       + least(avg(time_taken) / 60.0, 2.0) * 10.0) * 10, 0) / 10 AS score
+                       + least(sum(time_taken::DECIMAL(38,9))::DOUBLE / count(*) / 60.0, 2.0) * 10.0) * 10, 0) / 10
+             AS score
     FROM clean GROUP BY ALL HAVING count(*) >= 2) a) b
 WHERE rank <= 3
 """
