@@ -24,6 +24,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -79,6 +80,12 @@ class _WordIds(dict):
         return found
 
 
+@cache
+def _word_ids(path: str) -> _WordIds:
+    """One memory of words for all tasks that a Python worker runs."""
+    return _WordIds(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text) and cut only what is longer than ``capacity``.
 
@@ -89,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _WordIds(tokenizer_path)
+        words = _word_ids(tokenizer_path)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
