@@ -44,6 +44,32 @@ def category_time(df: DataFrame, by=BY) -> DataFrame:
     return agg.select(*by, "category", "minutes", "tasks", _share("minutes", by).alias("share_pct"))
 
 
+def category_time_trend(df: DataFrame, by=BY) -> DataFrame:
+    """Minutes per category and Monday-start week, with 0 for weeks in which a category the person uses is missing.
+
+    The grid of weeks and categories comes from the weekly sums, not from the
+    log, so it is as small as they are.
+    """
+    week = F.date_sub("date", F.weekday("date"))
+    sums = df.filter(F.col("category").isNotNull()).groupBy(*by, week.alias("week_start"), "category").agg(
+        F.sum("time_taken").alias("minutes"))
+    lists = sums.groupBy(*by).agg(F.collect_set("category").alias("c"), F.collect_set("week_start").alias("w"))
+    grid = lists.select(*by, F.explode("w").alias("week_start"), "c").select(*by, "week_start", F.explode("c").alias("category"))
+    full = grid.join(sums, [*by, "week_start", "category"], "left").fillna(0.0, "minutes")
+    total = F.sum("minutes").over(Window.partitionBy(*by, "week_start"))
+    return full.select(*by, "category", "week_start", "minutes", (F.col("minutes") / total * 100).alias("share_pct"))
+
+
+CATEGORY_TIME_TREND_SQL = """
+WITH s AS (SELECT user_id, category, date_trunc('week', date)::DATE AS week_start, sum(time_taken) AS minutes
+           FROM clean WHERE category IS NOT NULL GROUP BY ALL),
+     g AS (SELECT * FROM (SELECT DISTINCT user_id, category FROM s) JOIN (SELECT DISTINCT user_id, week_start FROM s) USING (user_id))
+SELECT user_id, category, week_start, coalesce(minutes, 0) AS minutes,
+       coalesce(minutes, 0) / sum(minutes) OVER (PARTITION BY user_id, week_start) * 100 AS share_pct
+FROM g LEFT JOIN s USING (user_id, category, week_start)
+"""
+
+
 def task_statistics(df: DataFrame, by=BY) -> DataFrame:
     """Most frequent category, category count, truncated minutes and hours, counts and completion."""
     # Minutes are summed as exact decimals so that truncation does not depend

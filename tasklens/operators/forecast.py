@@ -11,6 +11,7 @@ row, and optional noise is a seeded hash, so results are repeatable.
 from __future__ import annotations
 
 import math
+import zlib
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,7 +94,7 @@ def forecast(series: DataFrame, method: str, horizon: int = 7, window: int = 7,
     base = arr.select(*by, "n", "last_date", x1.alias("_x1"), *scalars)
     if seed is not None:
         mean = F.col("_mean")
-        var = F.aggregate(xs, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)) / (n - 1)
+        var = F.aggregate(xs, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)) / F.greatest(n - 1, F.lit(1))
         base = base.join(arr.select(*by, "xs"), list(by)).withColumn("_sd", F.sqrt(var)).drop("xs")
     if method == "exp_smoothing":
         sn, x1c = F.col("_sn"), F.col("_x1")
@@ -143,16 +144,17 @@ def dashboard_inputs(daily: DataFrame, by=BY) -> dict[str, DataFrame]:
 
 def dashboard_forecast(metric: str, inputs: DataFrame, horizon: int = 7, seed: int | None = None,
                        by=BY) -> DataFrame:
-    """One metric's forecast with the settings the dashboard uses for it."""
+    """One metric's forecast with the settings the dashboard uses for it; each metric draws its own noise."""
+    own_seed = None if seed is None else zlib.crc32(f"{seed} {metric}".encode())
     if metric == "productivity":
-        return forecast(inputs, "exp_smoothing", horizon, alpha=0.4, upper=100.0, seed=seed, by=by)
+        return forecast(inputs, "exp_smoothing", horizon, alpha=0.4, upper=100.0, seed=own_seed, by=by)
     if metric == "workload_hours":
-        return forecast(inputs, "moving_average", horizon, window=7, seed=seed, by=by)
+        return forecast(inputs, "moving_average", horizon, window=7, seed=own_seed, by=by)
     if metric == "tasks":
-        out = forecast(inputs, "exp_smoothing", horizon, alpha=0.3, seed=seed, by=by)
+        out = forecast(inputs, "exp_smoothing", horizon, alpha=0.3, seed=own_seed, by=by)
         return out.withColumn("value", F.rint("value").cast("long"))
     if metric == "completion_rate":
-        return forecast(inputs, "exp_smoothing", horizon, alpha=0.35, upper=100.0, seed=seed, by=by)
+        return forecast(inputs, "exp_smoothing", horizon, alpha=0.35, upper=100.0, seed=own_seed, by=by)
     raise ValueError(metric)
 
 

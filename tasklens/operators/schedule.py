@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tasklens.functions import normalize_name, strip_ws
-from tasklens.operators.cleaning import DEDUP_KEY, dedup_tasks, minutes_after
+from tasklens.operators.cleaning import DEDUP_KEY, dedup_tasks, minutes_after, repair_end_time
 from tasklens.operators.intervals import prefix_stat
 from tasklens.schema import TASK_COLUMNS
+from tasklens.sources.tables import write_version
 
 KEYS = ["user_id", "date"]
 
@@ -148,25 +149,27 @@ def admit_requests(log: DataFrame, requests: DataFrame) -> DataFrame:
 def dense_ids(df: DataFrame, order: list, first: DataFrame | int) -> DataFrame:
     """Add ``task_id`` = first, first + 1, ... in ``order``, without a single-partition window.
 
-    Rows are range-partitioned by ``order``; each partition numbers its rows
-    locally and adds the count of all earlier partitions (a table with one
-    row per partition).  ``first`` is an int or a one-row DataFrame holding
-    column ``first``.
+    Rows are range-partitioned and sorted by ``order``, numbered within their
+    partition, and written.  The sizes of earlier partitions (a table with one
+    row per partition) are counted on that written copy, so they belong to the
+    same partitions as the numbers.  ``first`` is an int or a one-row DataFrame
+    holding column ``first``.
     """
-    parted = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    local = write_version(ranged.withColumn("_row", F.monotonically_increasing_id()), df.sparkSession, "numbered_rows")
+    part, row = F.shiftright("_row", 33), F.col("_row").bitwiseAND((1 << 33) - 1)
+    sizes = local.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_part", F.coalesce(
         F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     ).alias("_offset"))
-    numbered = local.join(F.broadcast(offsets), "_part")
+    numbered = local.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     if isinstance(first, int):
         base = F.lit(first)
     else:
         numbered = numbered.crossJoin(F.broadcast(first.select("first")))
         base = F.col("first")
-    return numbered.withColumn("task_id", (base + F.col("_offset") + F.col("_local") - 1).cast("long")).drop(
-        "_part", "_local", "_offset", "first")
+    return numbered.withColumn("task_id", (base + F.col("_offset") + row).cast("long")).drop(
+        "_part", "_row", "_offset", "first")
 
 
 def accepted_rows(requests: DataFrame, status: DataFrame, log: DataFrame) -> DataFrame:
@@ -186,7 +189,36 @@ def accepted_rows(requests: DataFrame, status: DataFrame, log: DataFrame) -> Dat
         F.lit("manual").alias("task_type"), F.lit(False).alias("completed"),
     )
     first = log.agg((F.coalesce(F.max("task_id"), F.lit(0)) + 1).alias("first"))
-    return dense_ids(rows, ["request_id"], first).select(*TASK_COLUMNS)
+    return dense_ids(repair_end_time(rows), ["request_id"], first).select(*TASK_COLUMNS)
+
+
+def busy_time(log: DataFrame) -> DataFrame:
+    """Busy time per person and date, with tasks that overlap or touch counted as one block.
+
+    A block begins where no earlier task of the day reaches; the running
+    maximum of ends finds these places in one sorted pass.
+    """
+    order = Window.partitionBy(*KEYS).orderBy("start_time", "end_time", "task_id")
+    reached = F.max("end_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("start_time") <= reached, 0).otherwise(1)
+    rows = log.select(*KEYS, "task_id", "start_time", "end_time", "time_taken").withColumn("begins", begins)
+    blocks = rows.withColumn("block", F.sum("begins").over(order)).groupBy(*KEYS, "block").agg(
+        ((F.max(_micros("end_time")) - F.min(_micros("start_time"))) / 60e6).alias("minutes"), F.sum("time_taken").alias("logged"))
+    return blocks.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("blocks"), F.sum("minutes").alias("busy_minutes"),
+        F.max("minutes").alias("longest_minutes"), F.sum("logged").alias("logged_minutes"))
+
+
+BUSY_TIME_SQL = """
+WITH r AS (SELECT *, max(end_time) OVER (PARTITION BY user_id, date ORDER BY start_time, end_time, task_id
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM clean),
+     b AS (SELECT *, sum(CASE WHEN start_time <= reached THEN 0 ELSE 1 END)
+                     OVER (PARTITION BY user_id, date ORDER BY start_time, end_time, task_id) AS block FROM r),
+     m AS (SELECT user_id, date, block, epoch_us(max(end_time) - min(start_time)) / 60e6 AS minutes, sum(time_taken) AS logged
+           FROM b GROUP BY ALL)
+SELECT user_id, date, count(*)::BIGINT AS blocks, sum(minutes) AS busy_minutes, max(minutes) AS longest_minutes,
+       sum(logged) AS logged_minutes FROM m GROUP BY ALL
+"""
 
 
 def apply_task_edits(log: DataFrame, edits: DataFrame) -> DataFrame:

@@ -96,6 +96,10 @@ def category_time(spark, data_dir):
     return breakdowns.category_time(clean_log(spark, data_dir))
 
 
+def category_time_trend(spark, data_dir):
+    return breakdowns.category_time_trend(clean_log(spark, data_dir))
+
+
 def task_statistics(spark, data_dir):
     return breakdowns.task_statistics(clean_log(spark, data_dir))
 
@@ -350,6 +354,10 @@ def add_tasks(spark, data_dir):
     return status
 
 
+def busy_time(spark, data_dir):
+    return schedule.busy_time(clean_log(spark, data_dir))
+
+
 def apply_task_edits(spark, data_dir):
     """Apply completion marks and deletions; the edited log is written as a new version."""
     edits = read_table(spark, data_dir, "task_edits")

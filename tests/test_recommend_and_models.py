@@ -112,8 +112,10 @@ def test_reasons_cover_every_recommendation(spark):
 def test_models_beat_baselines_and_reload(spark, tmp_path):
     log = jobs.clean_log(spark, SF)
     dictionary = features.label_dictionary(log).cache()
-    model, metrics = models.train_completion(features.model_features(log, dictionary).cache())
+    inputs = features.model_features(log, dictionary).cache()
+    model, metrics = models.train_completion(inputs)
     m = metrics.collect()[0]
+    inputs.unpersist()
     assert m.accuracy >= m.majority_share
     assert m.rows_train + m.rows_test == log.count()
     requests = read_table(spark, SF, "task_requests")
@@ -131,3 +133,4 @@ def test_models_beat_baselines_and_reload(spark, tmp_path):
     assert d.mae < d.baseline_mae
     minutes = [r.minutes for r in models.predict_duration(dmodel, requests, dictionary).collect()]
     assert all(m % 5 == 0 and 5 <= m <= 480 for m in minutes)
+    dictionary.unpersist()

@@ -74,3 +74,32 @@ def test_import_merge_is_idempotent(spark):
     ids = sorted(r.task_id for r in new)
     top = read_table(spark, SF, "task_log").agg({"task_id": "max"}).collect()[0][0]
     assert ids == list(range(top + 1, top + 1 + len(ids)))
+
+
+def test_dense_ids_keep_every_row_over_many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        rows = spark.range(200_000).selectExpr("id", "xxhash64(id) AS x")
+        got = schedule.dense_ids(rows, ["x"], 5).orderBy("x").select("task_id").toPandas()["task_id"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert got.tolist() == list(range(5, 200_005))
+
+
+def test_accepted_requests_are_logged_with_repaired_ends(spark):
+    requests = read_table(spark, SF, "task_requests")
+    log = jobs.clean_log(spark, SF)
+    rows = schedule.accepted_rows(requests, schedule.admit_requests(log, requests), log)
+    assert rows.filter("end_time < start_time").count() == 0
+    assert rows.count() > 0
+
+
+def test_busy_time_counts_overlaps_once(spark):
+    day = dt.date(2024, 1, 1)
+    at = lambda h, m: dt.datetime(2024, 1, 1, h, m)
+    rows = [(1, 1, day, at(9, 0), at(10, 0), 60.0), (2, 1, day, at(9, 30), at(10, 30), 60.0),
+            (3, 1, day, at(10, 30), at(11, 0), 30.0), (4, 1, day, at(12, 0), at(12, 15), 15.0)]
+    log = spark.createDataFrame(rows, "task_id long, user_id long, date date, start_time timestamp_ntz, "
+                                      "end_time timestamp_ntz, time_taken double")
+    r = schedule.busy_time(log).first()
+    assert (r.blocks, r.busy_minutes, r.longest_minutes, r.logged_minutes) == (2, 135.0, 120.0, 165.0)
