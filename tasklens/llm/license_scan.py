@@ -7,13 +7,16 @@ least, so with 16 values it is missed with a probability of 0.6**16 = 0.0003 in
 one window, and less as neighbouring windows overlap.  The share of the
 notice's three-word shingles that the window really has then decides.
 
-Most texts hold no notice at all.  They are set aside by anchor words: a few
-words of each notice, chosen so that the shingles without any of them are too
-few to reach the required share.
+Most texts and windows hold no notice at all.  They are set aside by anchor
+words: a few words of each notice, chosen so that the shingles without any of
+them are too few to reach the required share.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,17 +85,16 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     known = spark.createDataFrame(notices, "license string, notice string").select(
         "license", words_of(_plain(F.col("notice"))).alias("words"))
     known = known.withColumn("shingles", F.array_distinct(_shingles(F.col("words"))))
-    rows = known.select("license", "words", "shingles").collect()
+    rows = known.collect()
     anchors = sorted(set().union(*[anchor_words(r["words"], min_containment) for r in rows]))
-    #: length classes: the power of two that a notice's shingles fit in
-    classes = sorted({1 << (len(r["shingles"]) - 1).bit_length() for r in rows})
-    of_class = F.element_at(F.array(*[F.lit(c) for c in classes]), F.size(F.filter(
-        F.array(*[F.lit(c) for c in classes]), lambda c: c < F.size("shingles"))) + 1)
-    bands = known.withColumn("class", of_class).select(
-        "license", "class", F.col("shingles").alias("notice"), F.inline(_min_hashes(F.col("shingles"))))
-
-    with_words = docs.select("doc_id", _plain(F.col("text")).alias("plain")).filter(
-        F.col("plain").rlike("|".join(anchors))).select("doc_id", _text_windows(words_of(F.col("plain")), classes).alias("windows"))
+    #: length class: the power of two that a notice's shingles fit in
+    classed = [(r["license"], 1 << (len(r["shingles"]) - 1).bit_length(), r["shingles"]) for r in rows]
+    classes = sorted({c for _, c, _ in classed})
+    bands = spark.createDataFrame(classed, "license string, class int, notice array<long>").select(
+        "license", "class", "notice", F.inline(_min_hashes(F.col("notice"))))
+    has_anchor = let(F.lower("text"), lambda low: reduce(or_, [F.contains(low, F.lit(a)) for a in anchors]))
+    with_words = docs.filter(has_anchor).select(
+        "doc_id", _text_windows(words_of(_plain(F.col("text"))), classes, anchors).alias("windows"))
     windows = with_words.select("doc_id", F.inline("windows"))
     hashed = windows.select("doc_id", "class", "first_word", "shingles", F.inline(_min_hashes(F.col("shingles"))))
     met = hashed.join(F.broadcast(bands), ["class", "band", "low"])  # a few values for each notice
@@ -101,19 +103,21 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
         "doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
 
 
-def _text_windows(words: Column, classes: list[int]) -> Column:
-    """Windows of each class: 5/4 of its length, a new one after each quarter."""
+def _text_windows(words: Column, classes: list[int], anchors: list[str]) -> Column:
+    """Windows of each class that have an anchor: 5/4 of its length, a new one after each quarter."""
+    known = F.array(*[F.lit(a) for a in anchors])
 
-    def cut(shingles: Column) -> Column:
+    def cut(words: Column, shingles: Column) -> Column:
         found = []
         for size in classes:
             step = max(1, size // 4)
             starts = F.sequence(F.lit(0), F.greatest(F.size(shingles) - 1, F.lit(0)), F.lit(step))
-            found.append(F.transform(starts, lambda i: F.struct(
+            near = F.filter(starts, lambda i: F.arrays_overlap(F.slice(words, i + 1, size + step + WIDTH - 1), known))
+            found.append(F.transform(near, lambda i: F.struct(
                 F.lit(size).alias("class"), i.alias("first_word"), F.slice(shingles, i + 1, size + step).alias("shingles"))))
         return F.concat(*found)
 
-    return let(words, lambda w: let(_shingles(w), cut))
+    return let(words, lambda w: let(_shingles(w), lambda shingles: cut(w, shingles)))
 
 
 def found_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
