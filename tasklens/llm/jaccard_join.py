@@ -3,13 +3,14 @@
 All sets list their shingles in one order, rare ones first.  Two sets with
 Jaccard similarity ``s`` share so much that the first ``1 - s`` of each list
 must have a shingle in common, so each such shingle names a tile in which
-linked sets meet.  The order only decides how full the tiles get: shingles of
-passages that many documents share come last and rarely name one.
+linked sets meet.  The order only decides how full the tiles get.  A shingle is
+no more frequent than its rarest word, so word counts give the order; shingles
+of passages that many documents share come last and rarely name a tile.
 
 Within tiles, pairs are tried in steps of rising cost: sizes, then hashed
 bitmaps, whose bit counts bound the overlap from above, then the exact
-intersection of sorted shingle arrays.  First each set is compared with the
-two outermost sets of its tiles.  That joins nearly all groups, however large,
+intersection of sorted shingle arrays.  First each set is compared with two
+sets of each of its tiles, drawn by hash.  That joins nearly all groups, however large,
 with a number of pairs in proportion to the tiles' members.  Only tiles whose
 members are still in different groups compare all of these, by bands of
 similar size and block by block inside tasks.
@@ -32,7 +33,7 @@ from tasklens.sources.tables import read_table, write_version
 
 BLOCK = 512
 GROUP = ["tile", "band", "i", "j"]
-#: Shingles whose counts travel to all tasks (16 bytes each).
+#: Words whose counts travel to all tasks (16 bytes each).
 MAX_FREQUENT = 200_000
 #: Up to so many ids (8 bytes each) are broadcast to pick documents; more are joined by shuffle.
 MAX_BROADCAST_IDS = 1_000_000
@@ -63,44 +64,50 @@ class Similarity:
 
 
 @dataclass(frozen=True)
-class FrequentShingles:
-    """The most frequent shingles, sorted by hash, and how frequent each is."""
+class FrequentWords:
+    """Hashes of the most frequent words, sorted, and how often each occurs."""
 
     hashes: np.ndarray
     counts: np.ndarray
 
-    def first(self, shingles: np.ndarray, n: int) -> np.ndarray:
-        """The ``n`` rarest of a sorted set: first those not listed, by hash, then listed ones by count."""
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """The count of each word; 0 for those not listed."""
         if not len(self.hashes):
-            return shingles[:n]
-        at = np.minimum(np.searchsorted(self.hashes, shingles), len(self.hashes) - 1)
-        counts = np.where(self.hashes[at] == shingles, self.counts[at], 0)
-        return shingles[np.argsort(counts, kind="stable")[:n]]
+            return np.zeros(len(words), np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == words, self.counts[at], 0)
 
+    def ordered_set(self, text: str | None, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The shingle set of ``text``, sorted by hash, and again with the rarest first."""
+        words = hash_words(text)
+        shingles, first = np.unique(hash_shingles(words, width), return_index=True)
+        counts = self.of(words)
+        rarest = np.min([counts[k : len(counts) - width + 1 + k] for k in range(width)], axis=0) if len(words) > width else counts[:1]
+        return shingles, shingles[np.argsort(rarest[first], kind="stable")]
 
-def frequent_shingles(docs: DataFrame, width: int) -> FrequentShingles:
-    """Count the shingles that repeat among neighbouring documents, over all of ``docs``.
 
-    Each batch reports shingles that three or more of its documents have; the
-    ``MAX_FREQUENT`` with the highest sums are kept.
+def frequent_words(docs: DataFrame) -> FrequentWords:
+    """Count the words of all of ``docs``; the ``MAX_FREQUENT`` most frequent are kept.
+
+    Words that a batch of documents has only once or twice are not reported.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t, width) for t in batch["text"]]
-            found, times = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            yield pd.DataFrame({"shingle": found[times > 2].view(np.int64), "n": times[times > 2]})
+            words = np.concatenate([np.empty(0, np.uint64), *[hash_words(t) for t in batch["text"]]])
+            found, times = np.unique(words, return_counts=True)
+            yield pd.DataFrame({"word": found[times > 2].view(np.int64), "n": times[times > 2]})
 
-    sums = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = sums.orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT).toPandas()
-    hashes = top["shingle"].to_numpy(np.int64).view(np.uint64)
+    sums = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = sums.orderBy(F.desc("n"), "word").limit(MAX_FREQUENT).toPandas()
+    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    return FrequentShingles(hashes[order], top["n"].to_numpy(np.int64)[order])
+    return FrequentWords(hashes[order], top["n"].to_numpy(np.int64)[order])
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """A bit for each hashed shingle, in 2 to 4 times as many bits (64 at least)."""
-    width = max(64, 1 << (2 * len(shingles)).bit_length())
+    """A bit for each hashed shingle, in 8 to 16 times as many bits (64 at least)."""
+    width = max(64, 1 << (8 * len(shingles)).bit_length())
     bits = np.zeros(width, np.uint8)
     bits[(mix(shingles) & np.uint64(width - 1)).astype(np.int64)] = 1
     return np.packbits(bits).tobytes()
@@ -130,15 +137,16 @@ def may_link(similarity: Similarity, size_a: int, bits_a: bytes, size_b: np.ndar
 
 def shingle_sets(docs: DataFrame, width: int, similarity: Similarity) -> DataFrame:
     """Size, name, bitmap and tiles of the shingle set of every row of ``docs`` (doc_id, text)."""
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, width))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_words(docs))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t, width) for t in batch["text"]]
+            both = [frequent.value.ordered_set(t, width) for t in batch["text"]]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                "set_id": [int(mix(mix(s ^ np.uint64(BASE)).sum(keepdims=True)).view(np.int64)[0]) for s in sets],
-                "bits": [bitmap(s) for s in sets], "tiles": [frequent.value.first(s, similarity.prefix(len(s))).view(np.int64) if len(s) else [] for s in sets]})
+                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s, _ in both],
+                "set_id": [int(mix(mix(s ^ np.uint64(BASE)).sum(keepdims=True)).view(np.int64)[0]) for s, _ in both],
+                "bits": [bitmap(s) for s, _ in both],
+                "tiles": [rare[: similarity.prefix(len(rare)) if len(rare) else 0].view(np.int64) for _, rare in both]})
 
     return docs.select("doc_id", "text").mapInPandas(
         measure, "doc_id long, n_shingles long, set_id long, bits binary, tiles array<long>")
@@ -253,7 +261,9 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFr
     spark, similarity = docs.sparkSession, Similarity(percent)
     sets = write_version(shingle_sets(docs, width, similarity), spark, "shingle_sets")
     in_tiles = sets.select("set_id", F.explode("tiles").alias("tile"))
-    ends = in_tiles.groupBy("tile").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).filter("lo < hi")
+    draw = F.xxhash64("tile", "set_id")  # another pair of sets to compare with in each tile
+    ends = in_tiles.groupBy("tile").agg(F.min_by("set_id", draw).alias("lo"), F.max_by("set_id", draw).alias("hi"))
+    ends = ends.filter("lo != hi")
     members = in_tiles.join(write_version(ends, spark, "shared_tiles"), "tile").distinct()
     members = write_version(members, spark, "tile_members")
     shared = members.select("set_id").distinct()
