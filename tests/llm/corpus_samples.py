@@ -1,8 +1,6 @@
-import os
-import tempfile
+"""Fixtures with made-up documents."""
 
 import pytest
-from pyspark.sql import SparkSession
 
 WORDS = "amber birch cedar delta ember flint grove heron inlet jasper kelp larch maple north ochre pearl quartz river slate tulip".split()
 
@@ -12,16 +10,6 @@ def prose(n, seed=0):
     return " ".join(f"{WORDS[(i * 7 + seed) % 20]}{(i * 13 + seed * 31) % 997}" for i in range(n))
 
 
-@pytest.fixture(scope="session")
-def spark():
-    session = (SparkSession.builder.master("local[*]").config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false").config("spark.driver.memory", "8g")
-               .config("spark.sql.session.timeZone", "UTC").getOrCreate())
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tasklens-test-"))
-    return session
-
-
 @pytest.fixture
 def text():
     return prose

@@ -1,6 +1,8 @@
 import itertools
 import random
 
+from corpus_samples import odd_docs, text
+
 from tasklens.llm import jaccard_join as jj
 
 

@@ -1,3 +1,5 @@
+from corpus_samples import odd_docs, text
+
 from tasklens.llm.line_dedup import dedup_lines, repeated_runs
 
 

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+from corpus_samples import odd_docs
+
 from tasklens.llm import packing
 
 

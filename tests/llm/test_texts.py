@@ -1,5 +1,6 @@
 """Quality rules, licences, language, quality scores, benchmark leaks and secrets."""
 
+from corpus_samples import text
 from pyspark.sql import functions as F
 
 from tasklens.llm import decontamination, language_id, license_scan, quality_classifier, quality_rules, secret_scan
