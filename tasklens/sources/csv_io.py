@@ -48,17 +48,30 @@ def write_task_csv(df: DataFrame, path: str) -> None:
     as_text(df).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
-def read_task_csv(spark: SparkSession, path: str) -> DataFrame:
+REQUIRED = ("task", "date", "start_time", "time_taken")
+
+
+def read_task_csv(spark: SparkSession, path: str, user_id: int = 0) -> DataFrame:
     """Read a header CSV log (all fields as text), type it and clean it.
 
-    Text fields are taken exactly as written (no trimming), so an exported
-    clean log reads back into the same rows.
+    Columns are found by their header names, in any order; unknown ones are
+    ignored.  A missing required column raises an error.  A file without
+    ``user_id`` belongs to the given one, and without ``task_id`` its rows are
+    numbered in file order.  An absent category becomes 'General'; other absent
+    columns get the defaults of cleaning.  Text fields are taken exactly as
+    written (no trimming), so an exported clean log reads back into the same
+    rows.
     """
-    schema = ", ".join(f"`{c}` string" for c in TASK_COLUMNS)
     # A quoted empty field reads as the marker, an unquoted one as null; the
     # marker then turns back into empty text, so '' and null stay distinct.
-    raw = spark.read.schema(schema).options(**_CSV_OPTIONS).option("emptyValue", _EMPTY).csv(path)
-    raw = raw.select(*[F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in TASK_COLUMNS])
+    raw = spark.read.options(**_CSV_OPTIONS).option("emptyValue", _EMPTY).csv(path)
+    if missing := [c for c in REQUIRED if c not in raw.columns]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    absent = {"user_id": F.lit(str(user_id)), "task_id": (F.monotonically_increasing_id() + 1).cast("string"),
+              "category": F.lit("General")}
+    raw = raw.select(*[
+        F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) if c in raw.columns
+        else absent.get(c, F.lit(None).cast("string")).alias(c) for c in TASK_COLUMNS])
     typed = raw.select(
         F.col("task_id").try_cast("long").alias("task_id"),
         F.col("user_id").try_cast("long").alias("user_id"),

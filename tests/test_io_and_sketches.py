@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import pytest
 from conftest import SF, SMALL
 from pyspark.sql import functions as F
 
@@ -88,3 +89,18 @@ def test_ingest_parses_dirty_fields(spark):
     assert reasons == {3: "duplicate", 4: "bad_date", 5: "invalid", 7: "invalid", 8: "invalid", 9: "bad_date"}
     status = validate_files(df).collect()[0]
     assert (status.status, status.column) == ("non_numeric", "time_taken")
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    from tasklens.sources.csv_io import read_task_csv
+
+    # A made-up file without ids, in another column order, with an unknown column.
+    (tmp_path / "log.csv").write_text(
+        "time_taken,task,colour,date,start_time,completed\n30,Write report,red,2024-01-02,2024-01-02 09:00:00,True\n"
+        "15,Call,blue,2024-01-02,2024-01-02 10:00:00,False\n")
+    rows = read_task_csv(spark, str(tmp_path / "log.csv"), user_id=7).orderBy("task_id").collect()
+    assert [(r.user_id, r.task, r.time_taken, r.category, r.completed) for r in rows] == [
+        (7, "write report", 30.0, "General", True), (7, "call", 15.0, "General", False)]
+    (tmp_path / "bad.csv").write_text("task,date\nCall,2024-01-02\n")
+    with pytest.raises(ValueError, match="start_time"):
+        read_task_csv(spark, str(tmp_path / "bad.csv"))
