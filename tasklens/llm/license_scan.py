@@ -95,7 +95,8 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     has_anchor = let(F.lower("text"), lambda low: reduce(or_, [F.contains(low, F.lit(a)) for a in anchors]))
     with_words = docs.filter(has_anchor).select(
         "doc_id", _text_windows(words_of(_plain(F.col("text"))), classes, anchors).alias("windows"))
-    windows = with_words.select("doc_id", F.inline("windows"))
+    # The outer form keeps the optimizer from testing for empty arrays before it looks for anchors.
+    windows = with_words.select("doc_id", F.inline_outer("windows"))
     hashed = windows.select("doc_id", "class", "first_word", "shingles", F.inline(_min_hashes(F.col("shingles"))))
     met = hashed.join(F.broadcast(bands), ["class", "band", "low"])  # a few values for each notice
     share = F.size(F.array_intersect("shingles", "notice")) / F.size("notice")
