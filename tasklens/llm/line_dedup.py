@@ -87,9 +87,10 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     spaces of a line do not count.  Runs under ``min_words`` words stay.
     """
     spark = docs.sparkSession
-    runs = docs.filter(F.col("text").isNotNull()).select("doc_id", F.inline(
+    # The outer form keeps the optimizer from naming all runs once more to test for texts without any.
+    runs = docs.filter(F.col("text").isNotNull()).select("doc_id", F.inline_outer(
         let(_named_lines(F.col("text")), lambda lines: _runs(lines, min_words))))
-    runs = write_version(runs, spark, "line_runs")
+    runs = write_version(runs.filter(F.col("name").isNotNull()), spark, "line_runs")
     place = F.struct("doc_id", "first")
     intervals = runs.groupBy(*INTERVAL).agg(F.min(place).alias("source"), F.max(place).alias("last"))
     intervals = write_version(intervals.filter("last > source").drop("last"), spark, "line_intervals")
