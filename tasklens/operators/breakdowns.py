@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasklens.functions import exact_avg, exact_sum, pct, r1
+from tasklens.sources.tables import write_version
 
 BY = ("user_id",)
 
@@ -232,10 +233,19 @@ def distinct_categories(df: DataFrame, by=BY) -> DataFrame:
 
 
 def task_names(df: DataFrame, by=BY) -> DataFrame:
-    """Distinct normalised task names, latest first."""
+    """Distinct normalised task names, latest first.
+
+    Names are ranked within their last date, and the number of names with
+    later dates is added, so a person's names are spread by date over tasks.
+    """
     agg = df.groupBy(*by, "task").agg(F.max("date").alias("last_date"), F.count(F.lit(1)).alias("uses"))
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("last_date"), "task"))
-    return agg.select(*by, "task", "last_date", "uses", rank.alias("rank"))
+    agg = write_version(agg, df.sparkSession, "task_names")
+    later = Window.partitionBy(*by).orderBy(F.desc("last_date")).rowsBetween(Window.unboundedPreceding, -1)
+    before = agg.groupBy(*by, "last_date").agg(F.count(F.lit(1)).alias("_n")).select(
+        *by, "last_date", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_later"))
+    within = F.row_number().over(Window.partitionBy(*by, "last_date").orderBy("task"))
+    return agg.withColumn("_within", within).join(before, [*by, "last_date"]).select(
+        *by, "task", "last_date", "uses", (F.col("_within") + F.col("_later")).cast("int").alias("rank"))
 
 
 CATEGORY_DISTRIBUTION_SQL = """

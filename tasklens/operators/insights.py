@@ -70,9 +70,12 @@ def insight_time_of_day(df: DataFrame, by=BY) -> DataFrame:
 
 
 def insights_report(df: DataFrame, min_rows: int = 20, by=BY) -> DataFrame:
-    """All insights as (person, finding, subject, value) rows; short logs get 'need_more_data'."""
+    """All insights as (person, finding, subject, value) rows; short logs get 'need_more_data'.
+
+    People with short logs are taken out of the few rows of each insight, so
+    the log itself is never joined.
+    """
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    enough = df.join(sizes.filter(F.col("_n") >= min_rows).select(*by), list(by), "left_semi")
 
     def rows(frame: DataFrame, *specs) -> DataFrame:
         structs = [
@@ -83,33 +86,33 @@ def insights_report(df: DataFrame, min_rows: int = 20, by=BY) -> DataFrame:
 
     null = F.lit(None)
     parts = [
-        rows(insight_difficulty(enough, by),
+        rows(insight_difficulty(df, by),
              ("best_difficulty", F.col("best_difficulty"), F.col("best_pct")),
              ("worst_difficulty", F.col("worst_difficulty"), F.col("worst_pct"))),
-        rows(insight_energy(enough, by),
+        rows(insight_energy(df, by),
              ("best_energy", F.col("best_energy"), F.col("best_pct")),
              ("energy_drop", null, F.col("drop_pct"))),
-        rows(insight_duration(enough, by=by),
+        rows(insight_duration(df, by=by),
              ("mean_minutes", null, F.col("mean_minutes")),
              ("median_minutes", null, F.col("median_minutes")),
              ("duration_kind", F.col("kind"), null)),
-        rows(insight_category(enough, by).groupBy(*by).pivot("side", ["best", "worst"]).agg(
+        rows(insight_category(df, by).groupBy(*by).pivot("side", ["best", "worst"]).agg(
                  F.first(F.struct("category", "completion_pct")))
              .select(*by, F.col("best.category").alias("bc"), F.col("best.completion_pct").alias("bp"),
                      F.col("worst.category").alias("wc"), F.col("worst.completion_pct").alias("wp")),
              ("best_category", F.col("bc"), F.col("bp")),
              ("worst_category", F.col("wc"), F.col("wp"))),
-        rows(insight_time_of_day(enough, by),
+        rows(insight_time_of_day(df, by),
              ("best_hour", F.col("best_hour"), F.col("best_pct")),
              ("worst_hour", F.col("worst_hour"), F.col("worst_pct"))),
-        sizes.filter(F.col("_n") < min_rows).select(
-            *by, F.lit("need_more_data").alias("finding"), F.lit(None).cast("string").alias("subject"),
-            F.lit(None).cast("double").alias("value")),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    short = sizes.filter(F.col("_n") < min_rows).select(
+        *by, F.lit("need_more_data").alias("finding"), F.lit(None).cast("string").alias("subject"),
+        F.lit(None).cast("double").alias("value"))
+    return out.join(sizes.filter(F.col("_n") >= min_rows).select(*by), list(by), "left_semi").unionByName(short)
 
 
 def _rates_sql(key: str, where: str = "TRUE") -> str:

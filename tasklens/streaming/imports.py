@@ -1,12 +1,14 @@
-"""Keep the log current from uploaded CSV lines as they arrive.
+"""Append uploaded CSV lines to the log as they arrive.
 
 Each micro-batch parses its lines, quarantines unparseable ones, collapses
 repeated deliveries and keeps the first line of each dedup key.  Lines whose
-key is already in the starting log or was added by an earlier batch add
-nothing.  Added rows get ids above the log's maximum: after all rows added
-by earlier batches, numbered in arrival order.  Outputs are written to
-partitions named by the batch id, so a replayed batch rewrites exactly what
-it wrote before and a restart neither loses nor repeats a line.
+key the log already has add nothing.  Added rows get ids above the log's
+maximum, numbered in arrival order.
+
+The log is a table partitioned by the batch that added its rows.  A batch
+looks only at rows of earlier ones and overwrites its own partition, so a
+replayed batch writes exactly what it wrote before and a restart neither
+loses nor repeats a line.
 """
 
 from __future__ import annotations
@@ -22,46 +24,39 @@ from tasklens.schema import IMPORT_SCHEMA, TASK_COLUMNS
 from tasklens.sources.imports import ARRIVAL, classify_lines
 
 ADDED_COLUMNS = ["file_id", "line_no"] + TASK_COLUMNS
+#: The partition of rows that were in the log before any batch.
+STARTING_ROWS = -1
+
+
+def start_log(log: DataFrame, log_path: str) -> None:
+    """Write ``log`` as the table that batches append to."""
+    rows = log.select(F.lit(None).cast("long").alias("file_id"), F.lit(None).cast("int").alias("line_no"), *TASK_COLUMNS)
+    rows.withColumn("batch_id", F.lit(STARTING_ROWS)).write.partitionBy("batch_id").parquet(log_path)
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-    except Exception as err:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
 def _batch_writer(log_path: str, state_dir: str):
-    added_dir = os.path.join(state_dir, "added")
     quarantine_dir = os.path.join(state_dir, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log = spark.read.parquet(log_path)
+        log = batch.sparkSession.read.parquet(log_path).filter(F.col("batch_id") < batch_id)
         classified = classify_lines(batch)
         clean = repair_end_time(classified.filter(F.col("reason") == "clean"))
         fresh = clean.join(log.select(*DEDUP_KEY), DEDUP_KEY, "left_anti")
-        earlier = _earlier(spark, added_dir, batch_id)
-        first = log.agg((F.coalesce(F.max("task_id"), F.lit(0)) + 1).alias("first"))
-        if earlier is not None:
-            fresh = fresh.join(earlier.select(*DEDUP_KEY), DEDUP_KEY, "left_anti")
-            used = earlier.agg(F.count(F.lit(1)).alias("_n"))
-            first = first.crossJoin(used).select((F.col("first") + F.col("_n")).alias("first"))
-        added = dense_ids(fresh.drop("task_id"), ARRIVAL, first).select(*ADDED_COLUMNS)
-        (added.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(added_dir))
-        bad = classified.filter(F.col("reason").isin("bad_date", "invalid")).select(
-            "file_id", "line_no", "user_id", "reason")
-        (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_dir))
+        first = log.agg(F.coalesce(F.max("task_id"), F.lit(0)) + 1).first()[0]
+        _write_batch(dense_ids(fresh.drop("task_id"), ARRIVAL, first).select(*ADDED_COLUMNS), batch_id, log_path)
+        bad = classified.filter(F.col("reason").isin("bad_date", "invalid"))
+        _write_batch(bad.select("file_id", "line_no", "user_id", "reason"), batch_id, quarantine_dir)
 
     return write
 
 
 def run_stream_import(spark: SparkSession, source_dir: str, log_path: str, state_dir: str, files_per_batch: int = 1):
-    """Process the line files now in ``source_dir`` against the log at ``log_path`` and stop."""
+    """Append the line files now in ``source_dir`` to the log that ``start_log`` wrote, and stop."""
     stream = spark.readStream.schema(IMPORT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     query = (stream.writeStream.foreachBatch(_batch_writer(log_path, state_dir))
              .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
@@ -70,6 +65,6 @@ def run_stream_import(spark: SparkSession, source_dir: str, log_path: str, state
     return query
 
 
-def read_added(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every row added so far, with its file and line."""
-    return spark.read.parquet(os.path.join(state_dir, "added")).select(*ADDED_COLUMNS)
+def read_added(spark: SparkSession, log_path: str) -> DataFrame:
+    """Every row that batches added to the log so far, with its file and line."""
+    return spark.read.parquet(log_path).filter(F.col("batch_id") > STARTING_ROWS).select(*ADDED_COLUMNS)
