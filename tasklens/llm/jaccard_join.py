@@ -106,8 +106,8 @@ def frequent_words(docs: DataFrame) -> FrequentWords:
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """A bit for each hashed shingle, in 8 to 16 times as many bits (64 at least)."""
-    width = max(64, 1 << (8 * len(shingles)).bit_length())
+    """A bit for each hashed shingle, in 2 to 4 times as many bits (64 at least)."""
+    width = max(64, 1 << (2 * len(shingles)).bit_length())
     bits = np.zeros(width, np.uint8)
     bits[(mix(shingles) & np.uint64(width - 1)).astype(np.int64)] = 1
     return np.packbits(bits).tobytes()
@@ -201,24 +201,28 @@ def _rest_of_tiles(members: DataFrame, components: DataFrame, nodes: DataFrame,
     """Pairs of sets in a tile that are in different components so far and may be linked.
 
     Tiles of up to three sets have been compared in full.  Larger ones are cut
-    by size and into blocks, and each pair of blocks is a group of its own.  A
-    set also goes to the next band, where it meets only that band's own sets.
+    by size into bands and these into blocks, and each pair of blocks is a group
+    of its own.  A set also goes to the next band, where it meets only that
+    band's own sets.  Bitmaps go only to bands that hold different components.
     """
     spark = members.sparkSession
     found = components.toDF("set_id", "component")
     named = members.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     named = write_version(named, spark, "tile_components")
-    open_tiles = named.groupBy("tile").agg(
-        F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("set_id").alias("n"))
-    open_tiles = write_version(open_tiles.filter("n > 3 AND lo < hi").select("tile", "n"), spark, "open_tiles")
+    ends = F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("set_id").alias("n")
+    open_tiles = named.groupBy("tile").agg(*ends).filter("n > 3 AND lo < hi").select("tile")
+    own = similarity.band(F.col("n_shingles"))
+    banded = named.join(write_version(open_tiles, spark, "open_tiles"), "tile").select(
+        "tile", "set_id", "component", own.alias("own"), F.explode(F.array(own, own + 1)).alias("band"))
+    banded = write_version(banded, spark, "tile_bands")
+    open_bands = banded.groupBy("tile", "band").agg(*ends, F.max("own").alias("last")).filter("lo < hi AND last = band")
+    open_bands = write_version(open_bands.select("tile", "band", "n"), spark, "open_bands")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    rows = named.join(open_tiles, "tile").withColumn("block", F.pmod(F.hash("set_id"), blocks))
+    rows = banded.join(open_bands, ["tile", "band"]).withColumn("block", F.pmod(F.hash("set_id"), blocks))
     other = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-    rows = rows.select("tile", "set_id", "component", "block", other).select(
-        "tile", "set_id", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    own = similarity.band(F.col("n_shingles"))
-    rows = rows.join(nodes.select("set_id", "n_shingles", "bits"), "set_id").withColumn("own", own).withColumn(
-        "band", F.explode(F.array("own", F.col("own") + 1)))
+    rows = rows.select("tile", "band", "set_id", "component", "own", "block", other).withColumn(
+        "i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("other")
+    rows = rows.join(nodes.select("set_id", "n_shingles", "bits"), "set_id")
 
     def compare(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -260,9 +264,11 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFr
     """
     spark, similarity = docs.sparkSession, Similarity(percent)
     sets = write_version(shingle_sets(docs, width, similarity), spark, "shingle_sets")
-    in_tiles = sets.select("set_id", F.explode("tiles").alias("tile"))
+    in_tiles = sets.select("set_id", "n_shingles", F.explode("tiles").alias("tile"))
     draw = F.xxhash64("tile", "set_id")  # another pair of sets to compare with in each tile
-    ends = in_tiles.groupBy("tile").agg(F.min_by("set_id", draw).alias("lo"), F.max_by("set_id", draw).alias("hi"))
+    ends = in_tiles.groupBy("tile").agg(
+        F.min_by("set_id", draw).alias("lo"), F.min_by("n_shingles", draw).alias("lo_size"),
+        F.max_by("set_id", draw).alias("hi"), F.max_by("n_shingles", draw).alias("hi_size"))
     ends = ends.filter("lo != hi")
     members = in_tiles.join(write_version(ends, spark, "shared_tiles"), "tile").distinct()
     members = write_version(members, spark, "tile_members")
@@ -271,10 +277,14 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFr
         write_version(shared, spark, "shared_sets"), "set_id").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"))
     nodes = write_version(nodes, spark, "set_nodes")
-    with_ends = members.select("set_id", F.explode(F.array("lo", "hi")).alias("end")).filter("set_id != end").select(
+    size, end_size = F.col("n_shingles"), F.col("end_size")
+    with_ends = members.select("set_id", "n_shingles", F.inline(F.array(
+        F.struct(F.col("lo").alias("end"), F.col("lo_size").alias("end_size")),
+        F.struct(F.col("hi").alias("end"), F.col("hi_size").alias("end_size")))))
+    with_ends = with_ends.filter("set_id != end").filter(similarity.linked(F.least(size, end_size), size, end_size)).select(
         F.greatest("set_id", "end").alias("a"), F.least("set_id", "end").alias("b")).distinct()
     links = _exact_links(docs, nodes, _possible_pairs(with_ends, nodes, similarity), width, similarity)
-    rest = _rest_of_tiles(members.select("tile", "set_id"), connected_components(links), nodes, similarity)
+    rest = _rest_of_tiles(members.select("tile", "set_id", "n_shingles"), connected_components(links), nodes, similarity)
     links = links.unionAll(_exact_links(docs, nodes, rest, width, similarity))
     groups = sets.filter("n_shingles > 0").groupBy("n_shingles", "set_id").agg(F.min("doc_id").alias("first_doc"))
     named = groups.join(connected_components(links).toDF("set_id", "component"), "set_id", "left")
