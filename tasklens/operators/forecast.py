@@ -54,7 +54,7 @@ def _noise(seed: int, parts: list[Column], method: str) -> Column:
     return F.when(n < 2, 0.1 * x1 * z).when(sd > 0, 0.15 * sd * z).otherwise((u1 * 2 - 1) * 3.0)
 
 
-def forecast(series: DataFrame, method: str, horizon: int = 7, window: int = 7, alpha: float = 0.3,
+def forecast(series: DataFrame, method: str, horizon: int | Column = 7, window: int = 7, alpha: float = 0.3,
              lower: float | None = 0.0, upper: float | None = None, seed: int | None = None,
              by=BY) -> DataFrame:
     """Forecast ``horizon`` days after each person's last series date.
@@ -62,12 +62,13 @@ def forecast(series: DataFrame, method: str, horizon: int = 7, window: int = 7,
     ``series`` holds (by..., date, value).  Step i is dated last date + i and
     multiplied by that weekday's factor.  Series of one point ramp from x to
     1.1 x; empty series give no rows.  Values are bounded to [lower, upper].
+    ``horizon`` may be one of the columns ``by``, for a horizon of each series' own.
 
     The plan has three projections: per-person arrays, then the few scalars
     each method needs (level, trend, last smoothed value), then one row per
     step.  Each scalar is computed once per person, not once per step.
     """
-    if horizon < 1:
+    if isinstance(horizon, int) and horizon < 1:
         raise ValueError("horizon must be at least 1")
     arr = S.series_arrays(series, by).filter(F.col("n") >= 1)
     xs, n = F.col("xs"), F.col("n")
@@ -104,7 +105,8 @@ def forecast(series: DataFrame, method: str, horizon: int = 7, window: int = 7,
         count = F.when(n >= 7, 3).when(n >= 3, 2).otherwise(1)
         base = base.withColumn("_trend", (F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)) + c) / count)
 
-    steps = base.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    last_step = F.lit(horizon) if isinstance(horizon, int) else horizon
+    steps = base.withColumn("step", F.explode(F.sequence(F.lit(1), last_step)))
     i = F.col("step")
     date = F.date_add("last_date", i)
     fac = season(date)
@@ -113,7 +115,7 @@ def forecast(series: DataFrame, method: str, horizon: int = 7, window: int = 7,
     else:
         main = (F.col("_sn") + F.col("_trend") * i * 0.6) * fac
     x1c = F.col("_x1")
-    ramp = x1c * (1.0 + 0.1 * (i - 1) / (horizon - 1)) * fac if horizon > 1 else x1c * fac
+    ramp = x1c * (1.0 + 0.1 * (i - 1) / F.greatest(last_step - 1, F.lit(1))) * fac
     value = F.when(n >= 2, main).otherwise(ramp)
     if seed is not None:
         value = value + _noise(seed, [*[F.col(c) for c in by], i], method)
@@ -188,6 +190,30 @@ def forecast_panel(df: DataFrame, horizon: int = 7, min_rows: int = 3, history:
     return out
 
 
+def forecast_accuracy(daily: DataFrame, held_out: int = 7, by=BY) -> DataFrame:
+    """How far both methods miss each person's last ``held_out`` logged days, per metric.
+
+    ``daily`` is the daily aggregate.  The forecasts see only earlier days and
+    reach to the last held-out date; only logged dates are compared.  People
+    without earlier days have no rows.
+    """
+    latest = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("date")))
+    ranked = daily.withColumn("_latest", latest)
+    actual = S.long_metrics(ranked.filter(F.col("_latest") <= held_out), by).withColumnRenamed("value", "actual")
+    earlier = ranked.filter(F.col("_latest") > held_out).drop("_latest")
+    reach = ranked.groupBy(*by).agg(F.datediff(
+        F.max("date"), F.max(F.when(F.col("_latest") > held_out, F.col("date")))).alias("horizon"))
+    training = S.long_metrics(S.fill_gaps(earlier, by), by).join(reach, list(by))
+    key = [*by, "metric"]
+    methods = [forecast(training, method, F.col("horizon"), window=7, alpha=0.3, by=(*key, "horizon")).withColumn(
+        "method", F.lit(method)) for method in ("moving_average", "exp_smoothing")]
+    value = F.when(F.col("metric") == "completion_pct", F.least("value", F.lit(100.0))).otherwise(F.col("value"))
+    tested = methods[0].unionByName(methods[1]).withColumn("value", value).join(actual, [*key, "date"])
+    return tested.groupBy(*key, "method").agg(
+        F.avg(F.abs(F.col("value") - F.col("actual"))).alias("mae"),
+        F.avg("value").alias("mean_forecast"), F.avg("actual").alias("mean_actual"))
+
+
 # -- summaries and rules over a panel -----------------------------------------
 
 def _delta_trend(metric: Column, delta: Column) -> Column:

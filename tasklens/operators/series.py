@@ -41,8 +41,12 @@ def daily_rate() -> Column:
 
 def daily_series(df: DataFrame, by=BY) -> DataFrame:
     """Long table (person, metric, date, value) with every date between first and last present."""
-    filled = fill_gaps(daily_aggregate(df, by), by).withColumn("completion_pct", daily_rate())
-    return filled.selectExpr(
+    return long_metrics(fill_gaps(daily_aggregate(df, by), by), by)
+
+
+def long_metrics(daily: DataFrame, by=BY) -> DataFrame:
+    """The three metrics of a daily aggregate as rows (person, metric, date, value)."""
+    return daily.withColumn("completion_pct", daily_rate()).selectExpr(
         *by, "stack(3, 'tasks', tasks, 'completion_pct', completion_pct, 'minutes', minutes) as (metric, value)", "date"
     ).select(*by, "metric", "date", "value")
 

@@ -17,7 +17,7 @@ from tasklens.operators import (
     breakdowns, cleaning, features, filters, forecast, insights, rankings, recommend, schedule, scores, series,
     dashboard, models, sketches, wellbeing,
 )
-from tasklens.sources import csv_io, imports
+from tasklens.sources import csv_io, imports, uploads
 from tasklens.schema import DEFAULT_AS_OF
 from tasklens.sources.tables import new_version_path, read_table, write_version
 
@@ -332,6 +332,12 @@ def forecast_outlook(spark, data_dir):
     return forecast.forecast_outlook(_panel(spark, data_dir))
 
 
+def forecast_accuracy(spark, data_dir):
+    """Errors of both forecast methods on each person's last seven logged days."""
+    daily = write_version(series.daily_aggregate(clean_log(spark, data_dir)), spark, "daily_aggregate")
+    return forecast.forecast_accuracy(daily)
+
+
 def forecast_with_noise(spark, data_dir, seed: int = 42):
     """The dashboard forecasts with seeded noise; the same seed gives the same values."""
     panel = _panel(spark, data_dir, seed=seed)
@@ -375,6 +381,20 @@ def ingest_task_files(spark, data_dir):
     return write_version(clean, spark, "import_rows").drop("received_at")
 
 
+def load_task_files(spark, data_dir):
+    """Load whole CSV files by their header names.
+
+    Clean rows, quarantined records and the files that lack a required column
+    are written as tables.
+    """
+    records = write_version(uploads.file_records(read_table(spark, data_dir, "task_files")), spark, "file_records")
+    rejected = records.select("file_id", F.explode("missing").alias("missing_column"))
+    write_version(rejected, spark, "rejected_files")
+    clean, quarantine = imports.ingest_task_files(records.filter("missing IS NULL"))
+    write_version(quarantine.withColumnRenamed("line_no", "record_no"), spark, "file_quarantine")
+    return write_version(clean.withColumnRenamed("line_no", "record_no"), spark, "file_rows").drop("received_at")
+
+
 def validate_files(spark, data_dir):
     return imports.validate_files(read_table(spark, data_dir, "task_imports"))
 

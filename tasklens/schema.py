@@ -55,6 +55,9 @@ CSV_FIELDS = [
     "task_type", "completed",
 ]
 
+# Columns that an uploaded file must have.
+REQUIRED_FIELDS = ["task", "date", "start_time", "time_taken"]
+
 IMPORT_SCHEMA = StructType(
     [
         StructField("file_id", LongType()),
@@ -65,6 +68,14 @@ IMPORT_SCHEMA = StructType(
     + [StructField(c, StringType()) for c in CSV_FIELDS]
 )
 
+# Whole uploaded CSV files.
+FILE_SCHEMA = StructType([
+    StructField("file_id", LongType()),
+    StructField("user_id", LongType()),
+    StructField("received_at", TimestampType()),
+    StructField("content", StringType()),
+])
+
 REQUEST_SCHEMA = StructType([
     StructField("request_id", LongType()),
     StructField("user_id", LongType()),
@@ -106,6 +117,7 @@ REC_QUERY_SCHEMA = StructType([
 TABLE_SCHEMAS = {
     "task_log": TASK_SCHEMA,
     "task_imports": IMPORT_SCHEMA,
+    "task_files": FILE_SCHEMA,
     "task_requests": REQUEST_SCHEMA,
     "task_edits": EDIT_SCHEMA,
     "rec_queries": REC_QUERY_SCHEMA,

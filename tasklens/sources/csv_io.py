@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklens.operators.cleaning import clean_tasks
-from tasklens.schema import TASK_COLUMNS
+from tasklens.schema import REQUIRED_FIELDS, TASK_COLUMNS
 from tasklens.sources.imports import parse_completed, parse_date, parse_datetime, parse_number
 
 _EMPTY = "\u0001"
@@ -48,9 +48,6 @@ def write_task_csv(df: DataFrame, path: str) -> None:
     as_text(df).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
-REQUIRED = ("task", "date", "start_time", "time_taken")
-
-
 def read_task_csv(spark: SparkSession, path: str, user_id: int = 0) -> DataFrame:
     """Read a header CSV log (all fields as text), type it and clean it.
 
@@ -65,7 +62,7 @@ def read_task_csv(spark: SparkSession, path: str, user_id: int = 0) -> DataFrame
     # A quoted empty field reads as the marker, an unquoted one as null; the
     # marker then turns back into empty text, so '' and null stay distinct.
     raw = spark.read.options(**_CSV_OPTIONS).option("emptyValue", _EMPTY).csv(path)
-    if missing := [c for c in REQUIRED if c not in raw.columns]:
+    if missing := [c for c in REQUIRED_FIELDS if c not in raw.columns]:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
     absent = {"user_id": F.lit(str(user_id)), "task_id": (F.monotonically_increasing_id() + 1).cast("string"),
               "category": F.lit("General")}
