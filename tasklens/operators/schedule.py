@@ -172,8 +172,18 @@ def dense_ids(df: DataFrame, order: list, first: DataFrame | int) -> DataFrame:
         "_part", "_row", "_offset", "first")
 
 
+def next_id(log: DataFrame) -> DataFrame:
+    """One row with column ``first``: the id after the log's largest."""
+    return log.agg((F.coalesce(F.max("task_id"), F.lit(0)) + 1).alias("first"))
+
+
 def accepted_rows(requests: DataFrame, status: DataFrame, log: DataFrame) -> DataFrame:
     """Accepted requests as clean log rows, numbered above the log's largest id in request order."""
+    return dense_ids(_request_rows(requests, status), ["request_id"], next_id(log)).select(*TASK_COLUMNS)
+
+
+def _request_rows(requests: DataFrame, status: DataFrame) -> DataFrame:
+    """Accepted requests as clean log rows with ``request_id`` in place of a task id."""
     acc = status.filter(F.col("status") == "accepted").select("request_id", "start_time", "end_time")
     rows = requests.drop("start_time", "end_time").join(acc, "request_id").select(
         "request_id", "user_id", "date", normalize_name("task").alias("task"), "start_time", "end_time",
@@ -188,8 +198,7 @@ def accepted_rows(requests: DataFrame, status: DataFrame, log: DataFrame) -> Dat
         F.coalesce(strip_ws("notes"), F.lit("")).alias("notes"),
         F.lit("manual").alias("task_type"), F.lit(False).alias("completed"),
     )
-    first = log.agg((F.coalesce(F.max("task_id"), F.lit(0)) + 1).alias("first"))
-    return dense_ids(repair_end_time(rows), ["request_id"], first).select(*TASK_COLUMNS)
+    return repair_end_time(rows)
 
 
 def busy_time(log: DataFrame) -> DataFrame:
@@ -236,10 +245,35 @@ def new_import_rows(log: DataFrame, imports: DataFrame) -> DataFrame:
     return dedup_tasks(fresh, DEDUP_KEY, ["received_at", "file_id", "line_no"])
 
 
+def numbered_import_rows(log: DataFrame, imports: DataFrame, first_id: DataFrame) -> DataFrame:
+    """The import rows that the log lacks, numbered from ``first_id`` in arrival order."""
+    new = new_import_rows(log, imports)
+    return dense_ids(new, ["received_at", "file_id", "line_no"], first_id).select(*TASK_COLUMNS)
+
+
 def import_merge(log: DataFrame, imports: DataFrame, first_id: DataFrame) -> DataFrame:
     """The log plus new import rows, numbered from ``first_id`` in arrival order."""
-    new = dense_ids(new_import_rows(log, imports), ["received_at", "file_id", "line_no"], first_id)
-    return log.select(*TASK_COLUMNS).unionByName(new.select(*TASK_COLUMNS))
+    return log.select(*TASK_COLUMNS).unionByName(numbered_import_rows(log, imports, first_id))
+
+
+def refresh_log(log: DataFrame, edits: DataFrame, imports: DataFrame, requests: DataFrame,
+                first_id: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new log with ``source``, status of every request) after edits, uploads and requests, in this order.
+
+    Each step sees the log that the one before left, so a deleted task blocks
+    nothing.  Ids of added rows start at ``first_id``: uploads in order of
+    arrival, then requests.  Accepted requests that repeat a task are not added.
+    """
+    spark = log.sparkSession
+    edited = write_version(apply_task_edits(log, edits), spark, "edited_log")
+    uploaded = numbered_import_rows(edited, imports, first_id)
+    merged = write_version(edited.withColumn("source", F.lit("log")).unionByName(
+        uploaded.withColumn("source", F.lit("import"))), spark, "merged_log")
+    status = write_version(admit_requests(merged, requests), spark, "request_status")
+    rows = _request_rows(requests, status).join(merged.select(*DEDUP_KEY), DEDUP_KEY, "left_anti")
+    following = first_id.unionByName(next_id(merged)).agg(F.max("first").alias("first"))
+    added = dense_ids(dedup_tasks(rows, order="request_id"), ["request_id"], following).select(*TASK_COLUMNS)
+    return merged.unionByName(added.withColumn("source", F.lit("request"))), status
 
 
 OVERLAP_CHECK_SQL = """

@@ -406,11 +406,25 @@ def import_preview(spark, data_dir):
 def import_merge(spark, data_dir):
     """Merge clean import rows into the clean log and write the merged log as a new version."""
     clean_rows, _ = _ingest(spark, data_dir)
-    first = task_log(spark, data_dir).agg((F.coalesce(F.max("task_id"), F.lit(0)) + 1).alias("first"))
+    first = schedule.next_id(task_log(spark, data_dir))
     merged = schedule.import_merge(clean_log(spark, data_dir), clean_rows, first)
     return write_version(merged, spark, "task_log")
 
 
+def refresh_log(spark, data_dir):
+    """Apply edits, merge uploads and admit requests in one run; the result is a new log version.
+
+    Rejected requests and quarantined upload lines are written as tables.
+    """
+    clean_rows, quarantine = _ingest(spark, data_dir)
+    write_version(quarantine, spark, "import_quarantine")
+    edits, requests = (read_table(spark, data_dir, t) for t in ("task_edits", "task_requests"))
+    log, status = schedule.refresh_log(
+        clean_log(spark, data_dir), edits, clean_rows, requests, schedule.next_id(task_log(spark, data_dir)))
+    write_version(status.filter("status != 'accepted'"), spark, "rejected_requests")
+    return write_version(log, spark, "task_log")
+
+
 # -- features and recommendations ------------------------------------------------
 
 def _docs(log):

@@ -2,8 +2,10 @@ import datetime as dt
 
 from conftest import SF, assert_same, duck, with_clean
 
-from tasklens.operators import schedule
+from tasklens.operators import cleaning, schedule
 from tasklens.plans import jobs
+from tasklens.schema import EDIT_SCHEMA, IMPORT_SCHEMA, REQUEST_SCHEMA, TASK_SCHEMA
+from tasklens.sources.imports import ingest_task_files
 from tasklens.sources.tables import read_table
 
 
@@ -103,3 +105,37 @@ def test_busy_time_counts_overlaps_once(spark):
                                       "end_time timestamp_ntz, time_taken double")
     r = schedule.busy_time(log).first()
     assert (r.blocks, r.busy_minutes, r.longest_minutes, r.logged_minutes) == (2, 135.0, 120.0, 165.0)
+
+
+def _rows(spark, schema, *rows):
+    return spark.createDataFrame([[row.get(c) for c in schema.names] for row in rows], schema)
+
+
+def test_refresh_sees_each_step_of_the_one_before(spark):
+    # Made-up tasks, uploads and requests of one day.
+    day = dt.date(2024, 1, 1)
+    at = lambda h, m=0: dt.datetime(2024, 1, 1, h, m)
+    task = dict(user_id=1, date=day, time_taken=60.0)
+    log = cleaning.clean_tasks(_rows(spark, TASK_SCHEMA, dict(task, task_id=1, task="a", start_time=at(9)),
+                                     dict(task, task_id=2, task="b", start_time=at(11)),
+                                     dict(task, task_id=7, task="gone", start_time=at(13))))
+    edits = _rows(spark, EDIT_SCHEMA, dict(edit_id=1, user_id=1, task_id=7, action="delete", edited_at=at(8)),
+                  dict(edit_id=2, user_id=1, task_id=2, action="complete", edited_at=at(8)))
+    line = dict(user_id=1, file_id=1, received_at=at(8), date="2024-01-01", time_taken="60")
+    lines = _rows(spark, IMPORT_SCHEMA, dict(line, line_no=1, task="A", start_time="2024-01-01 09:00"),
+                  dict(line, line_no=2, task="new", start_time="2024-01-01 15:00"))
+    request = dict(user_id=1, submitted_at=at(8), date=day, time_taken=30.0)
+    requests = _rows(spark, REQUEST_SCHEMA, dict(request, request_id=1, task="in the upload", start_clock="15:30"),
+                     dict(request, request_id=2, task="after the deleted", start_clock="13:15"),
+                     dict(request, request_id=3, task="point", start_clock="18:00", end_clock="18:00"),
+                     dict(request, request_id=4, task="Point", start_clock="18:00", end_clock="18:00"),
+                     dict(request, request_id=5, task="late", start_clock="20:00"))
+    first = spark.sql("SELECT 8L AS first")
+    new, status = schedule.refresh_log(log, edits, ingest_task_files(lines)[0], requests, first)
+    assert {r.task_id: (r.task, r.source, r.completed) for r in new.collect()} == {
+        1: ("a", "log", False), 2: ("b", "log", True), 8: ("new", "import", False),
+        9: ("after the deleted", "request", False), 10: ("point", "request", False), 11: ("late", "request", False)}
+    assert {r.request_id: r.status for r in status.collect()} == {
+        1: "collision", 2: "accepted", 3: "accepted", 4: "accepted", 5: "accepted"}
+    same, _ = schedule.refresh_log(log, edits.limit(0), ingest_task_files(lines.limit(0))[0], requests.limit(0), first)
+    assert sorted(same.drop("source").collect()) == sorted(log.collect())
