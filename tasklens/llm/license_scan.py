@@ -40,7 +40,7 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("All-rights-reserved", "Copyright. All rights reserved."),
+    ("All-rights-reserved", "All rights reserved."),
 ]
 
 

@@ -35,6 +35,13 @@ def test_licenses_are_found_in_long_texts_only_where_they_are(spark, text):
     assert not [d for d, _ in got if d >= 100]
 
 
+def test_reserved_rights_need_no_word_copyright(spark, text):
+    # Made-up owner.
+    lines = ["All rights reserved.", "Copyright 2024 Amber Birch. All rights reserved.", "All the rights are reserved."]
+    docs = spark.createDataFrame([(i, f"{text(90, i)}\n{line}\n{text(40, i)}") for i, line in enumerate(lines)], "doc_id long, text string")
+    assert {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()} == {(i, "All-rights-reserved") for i in (0, 1)}
+
+
 def test_language_of_short_and_odd_texts(spark):
     words = [("en", ENGLISH), ("de", GERMAN)]
     rows = [(i, " ".join(t.split()[i % 7 :]), lang) for i in range(20) for lang, t in words] + [(99, "x", None)]
