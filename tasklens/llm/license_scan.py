@@ -5,7 +5,9 @@ class to lie whole in one of them.  A window and a notice meet when one of
 their MinHash values agrees.  A notice fills two fifths of its window at
 least, so with 16 values it is missed with a probability of 0.6**16 = 0.0003 in
 one window, and less as neighbouring windows overlap.  The share of the
-notice's three-word shingles that the window really has then decides.
+notice's three-word shingles that the window really has then decides.  Notices
+of related licences differ in a few words only, so the window must also have
+all shingles of the name and version.
 
 Most texts and windows hold no notice at all.  They are set aside by anchor
 words: a few words of each notice, chosen so that the shingles without any of
@@ -27,26 +29,58 @@ WIDTH = 3
 N_HASHES = 16
 MIN_CONTAINMENT = 0.8
 
-#: Licence names and wordings of their usual notices.
+#: GNU licences: short name, full name, versions.
+GNU = [("GPL", "GNU General Public License", ("1", "2", "3")), ("LGPL", "GNU Library General Public License", ("2",)),
+       ("LGPL", "GNU Lesser General Public License", ("2.1", "3")), ("AGPL", "GNU Affero General Public License", ("3",))]
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _gnu_notices() -> list[tuple[str, str]]:
+    found = []
+    for short, name, versions in GNU:
+        for version in versions:
+            license = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+            found += [(license, notice) for notice in (
+                f"This work is licensed under the [{name}, version {version}].",
+                f"you can redistribute it and/or modify it under the terms of the [{name} as published] by the Free Software Foundation, either [version {version} of the License]",
+                f"you can redistribute it and/or modify it under the terms of the [{name}, version {version}], as published by the Free Software Foundation")]
+    return found
+
+
+def _creative_commons_notices() -> list[tuple[str, str]]:
+    found = []
+    for short, name in CREATIVE_COMMONS.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            kind = {"4.0": "International", "3.0": "Unported"}.get(version, "Generic")
+            found += [(f"CC-{short}-{version}", f"Licensed under [CC {short} {version}]."),
+                      (f"CC-{short}-{version}", f"This work is licensed under a [Creative Commons {name} {version}] {kind} License.")]
+    return found
+
+
+#: Licence names and wordings of their usual notices.  Words in brackets, three
+#: or more, set a notice apart from those of other licences and versions.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
+    ("MIT", "Released under [the MIT License]."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("All-rights-reserved", "All rights reserved."),
+    ("Apache-1.1", "Licensed under the [Apache License, Version 1.1]."),
+    ("Apache-2.0", "Licensed under the [Apache License, Version 2.0]."),
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.[apache.org/licenses/LICENSE-2.0]"),
+    *_gnu_notices(),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", "this list of conditions and the following disclaimer in the documentation and/or other materials provided [with the distribution. THIS SOFTWARE IS PROVIDED BY]"),
+    ("BSD-3-Clause", "[Neither the name of] the copyright holder nor the names of its contributors may be used to [endorse or promote products] derived from this software without specific prior written permission"),
+    ("MPL-1.1", "The contents of this file are subject to the [Mozilla Public License Version 1.1]"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]."),
+    *_creative_commons_notices(),
+    ("All-rights-reserved", "[All rights reserved]."),
 ]
 
 
 def _plain(text: Column) -> Column:
     """Lower case, with common punctuation as spaces."""
-    for mark in '.,;:()"/':
+    for mark in '.,;:()[]"/':
         text = F.replace(text, F.lit(mark), F.lit(" "))
     return F.lower(text)
 
@@ -56,6 +90,12 @@ def _shingles(words: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, WIDTH)))
 
 
+def _marks(notice: Column) -> Column:
+    """Shingles of the bracketed words of ``notice``."""
+    marked = F.regexp_extract_all(notice, F.lit(r"\[([^\]]+)\]"), F.lit(1))
+    return F.flatten(F.transform(marked, lambda words: _shingles(words_of(_plain(words)))))
+
+
 def _min_hashes(shingles: Column) -> Column:
     return F.array(*[
         F.struct(F.lit(k).alias("band"), F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, F.lit(k)))).alias("low"))
@@ -79,19 +119,20 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
 
     ``containment`` is the best share of a notice's shingles found together,
     ``first_word`` the word (from 0) at which the first such window starts.
-    Case and punctuation are ignored.  Null and empty texts have no licence.
+    Case and punctuation are ignored.  The shared opening of the BSD licences is
+    reported as ``BSD``, their variant where its own clause is there.  Null and empty texts have no licence.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(notices, "license string, notice string").select(
-        "license", words_of(_plain(F.col("notice"))).alias("words"))
+        "license", words_of(_plain(F.col("notice"))).alias("words"), _marks(F.col("notice")).alias("marks"))
     known = known.withColumn("shingles", F.array_distinct(_shingles(F.col("words"))))
     rows = known.collect()
     anchors = sorted(set().union(*[anchor_words(r["words"], min_containment) for r in rows]))
     #: length class: the power of two that a notice's shingles fit in
-    classed = [(r["license"], 1 << (len(r["shingles"]) - 1).bit_length(), r["shingles"]) for r in rows]
-    classes = sorted({c for _, c, _ in classed})
-    bands = spark.createDataFrame(classed, "license string, class int, notice array<long>").select(
-        "license", "class", "notice", F.inline(_min_hashes(F.col("notice"))))
+    classed = [(r["license"], 1 << (len(r["shingles"]) - 1).bit_length(), r["shingles"], r["marks"]) for r in rows]
+    classes = sorted({c for _, c, *_ in classed})
+    bands = spark.createDataFrame(classed, "license string, class int, notice array<long>, marks array<long>").select(
+        "license", "class", "notice", "marks", F.inline(_min_hashes(F.col("notice"))))
     has_anchor = let(F.lower("text"), lambda low: reduce(or_, [F.contains(low, F.lit(a)) for a in anchors]))
     with_words = docs.filter(has_anchor).select(
         "doc_id", _text_windows(words_of(_plain(F.col("text"))), classes, anchors).alias("windows"))
@@ -100,7 +141,8 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     hashed = windows.select("doc_id", "class", "first_word", "shingles", F.inline(_min_hashes(F.col("shingles"))))
     met = hashed.join(F.broadcast(bands), ["class", "band", "low"])  # a few values for each notice
     share = F.size(F.array_intersect("shingles", "notice")) / F.size("notice")
-    return met.withColumn("containment", share).filter(F.col("containment") >= min_containment).groupBy(
+    set_apart = F.size(F.array_except("marks", "shingles")) == 0
+    return met.filter(set_apart).withColumn("containment", share).filter(F.col("containment") >= min_containment).groupBy(
         "doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
 
 

@@ -42,6 +42,26 @@ def test_reserved_rights_need_no_word_copyright(spark, text):
     assert {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()} == {(i, "All-rights-reserved") for i in (0, 1)}
 
 
+def test_related_licenses_are_told_apart(spark, text):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+              "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    lines = {
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
+        "This work is licensed under the GNU General Public License, version 9.": set(),
+        header.format("General Public License", "2"): {"GPL-2.0"},
+        header.format("General Public License", "3"): {"GPL-3.0"},
+        header.format("Lesser General Public License", "2.1"): {"LGPL-2.1"},
+        header.format("Lesser General Public License", "3"): {"LGPL-3.0"},
+        header.format("Affero General Public License", "3"): {"AGPL-3.0"},
+        "Licensed under CC BY-SA 3.0.": {"CC-BY-SA-3.0"},
+        "You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/": set(),
+    }
+    docs = spark.createDataFrame([(line, f"{text(90, i)}\n{line}\n{text(40, i)}") for i, line in enumerate(lines)], "doc_id string, text string")
+    got = {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()}
+    assert got == {(line, name) for line, names in lines.items() for name in names}
+
+
 def test_language_of_short_and_odd_texts(spark):
     words = [("en", ENGLISH), ("de", GERMAN)]
     rows = [(i, " ".join(t.split()[i % 7 :]), lang) for i in range(20) for lang, t in words] + [(99, "x", None)]
