@@ -77,9 +77,9 @@ class LanguageModel:
 def train(labelled: DataFrame, max_documents: int = 20_000, ngrams_per_language: int = 30_000) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang); rows without a language teach nothing.
 
-    At most about ``max_documents`` documents are read, chosen by a hash of
-    their id, and ``ngrams_per_language`` n-grams of each language reach the
-    driver.  Languages are numbered by how often they occur, so that a text
+    At most about ``max_documents`` documents of each language are read, chosen
+    by a hash of their id, so a rare language teaches with all it has.  At most
+    ``ngrams_per_language`` n-grams of each language reach the driver.  Languages are numbered by how often they occur, so that a text
     that no filter knows gets the most common one.
     """
     known = labelled.filter(F.col("lang").isNotNull() & (F.col("lang") != UNDETERMINED))
@@ -87,8 +87,9 @@ def train(labelled: DataFrame, max_documents: int = 20_000, ngrams_per_language:
     if not sizes or len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"training needs documents in 1 to {MAX_LANGUAGES} languages")
     languages = [r["lang"] for r in sizes]
-    share = min(1.0, max_documents / sum(r["count"] for r in sizes))
-    sample = known.filter(F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)) < int(share * 1e6))
+    totals = labelled.sparkSession.createDataFrame([tuple(r) for r in sizes], "lang string, total long")
+    sample = known.select("doc_id", "text", "lang").join(F.broadcast(totals), "lang").filter(
+        F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.col("total")) < max_documents)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

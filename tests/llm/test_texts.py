@@ -72,6 +72,12 @@ def test_language_of_short_and_odd_texts(spark):
     assert [tuple(r) for r in language_id.known_language(docs, model).collect()] == [(1, "the house", 3)]
 
 
+def test_rare_languages_teach_with_all_their_documents(spark):
+    rows = [(i, ENGLISH, "en") for i in range(2000)] + [(5000 + i, GERMAN, "de") for i in range(3)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_documents=50)
+    assert [model.predict(t)[0] for t in (ENGLISH, GERMAN)] == ["en", "de"]
+
+
 def test_quality_scores_separate_held_out_rows(spark, text):
     good = [(i, text(30 + i, i), 1) for i in range(120)]
     bad = [(1000 + i, " ".join(f"{w}###" for w in text(30 + i, i).upper().split()), 0) for i in range(120)]
