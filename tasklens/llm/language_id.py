@@ -2,7 +2,7 @@
 
 Training counts the four-byte n-grams of a labelled sample and keeps each
 language's most frequent ones.  They go into one bit-sliced filter: a slot
-holds a bitmask with one bit per language, and the AND of an n-gram's slots
+holds a bitmask with one bit per language (in planes of 64), and the AND of an n-gram's slots
 is the set of all languages that (seem to) contain it.  A text gets the number
 of its n-grams in each language, corrected for the filter's false positives;
 the language with most wins, and its share of the n-grams is the score.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tasklens.sources.tables import read_table
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 64
+PLANE_BITS = 64
 SLOT_BITS = 20
 PROBES = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 
@@ -47,32 +47,36 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    languages: list[str]  # bit i of a mask stands for languages[i]
-    slots: np.ndarray
+    languages: list[str]  # bit i of a mask in plane p stands for languages[PLANE_BITS * p + i]
+    planes: list[np.ndarray]
 
     def __post_init__(self):
-        masks = self.slots.astype(np.uint64)
-        fill = [np.mean(masks >> np.uint64(i) & np.uint64(1)) for i in range(len(self.languages))]
+        fill = [np.mean(self.planes[i // PLANE_BITS] >> i % PLANE_BITS & 1) for i in range(len(self.languages))]
         self.false_positives = np.array(fill) ** len(PROBES)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and the share of n-grams it explains; ``und`` and 0 without a letter."""
-        if not text or not _LETTER.search(text):
+        """The language and the share of n-grams it explains; ``und`` and 0 without a letter or a known language."""
+        if not self.languages or not text or not _LETTER.search(text):
             return UNDETERMINED, 0.0
         grams = ngrams(text)
         if not len(grams):
             return self.languages[0], 0.5  # a single letter tells nothing
-        first, *more = (self.slots[s] for s in _slots(grams))
-        for found in more:
-            first = first & found
-        masks, times = np.unique(first, return_counts=True) if len(self.languages) > 8 else (
-            np.arange(256, dtype=np.uint8), np.bincount(first, minlength=256))
-        hits = np.array([times[masks >> masks.dtype.type(i) & masks.dtype.type(1) == 1].sum()
-                         for i in range(len(self.languages))])
+        slots = _slots(grams)
+        hits = np.concatenate([self._hits(p, slots) for p in range(len(self.planes))])
         share = (hits / len(grams) - self.false_positives) / (1 - self.false_positives)
         best = int(np.argmax(share))
         return self.languages[best], float(min(1.0, max(0.0, share[best])))
 
+    def _hits(self, plane: int, slots: list[np.ndarray]) -> np.ndarray:
+        """How many n-grams each language of a plane has."""
+        first, *more = (self.planes[plane][s] for s in slots)
+        for found in more:
+            first = first & found
+        masks, times = np.unique(first, return_counts=True) if first.dtype != np.uint8 else (
+            np.arange(256, dtype=np.uint8), np.bincount(first, minlength=256))
+        n = min(PLANE_BITS, len(self.languages) - PLANE_BITS * plane)
+        return np.array([times[masks >> masks.dtype.type(i) & masks.dtype.type(1) == 1].sum() for i in range(n)])
+
 
 def train(labelled: DataFrame, max_documents: int = 20_000, ngrams_per_language: int = 30_000) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang); rows without a language teach nothing.
@@ -80,33 +84,36 @@ def train(labelled: DataFrame, max_documents: int = 20_000, ngrams_per_language:
     At most about ``max_documents`` documents of each language are read, chosen
     by a hash of their id, so a rare language teaches with all it has.  At most
     ``ngrams_per_language`` n-grams of each language reach the driver.  Languages are numbered by how often they occur, so that a text
-    that no filter knows gets the most common one.
+    that no filter knows gets the most common one.  A filter takes 8 MB for
+    every 64 languages.  Without labelled rows the model knows no language.
     """
     known = labelled.filter(F.col("lang").isNotNull() & (F.col("lang") != UNDETERMINED))
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
-    if not sizes or len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"training needs documents in 1 to {MAX_LANGUAGES} languages")
+    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    if not sizes:
+        return LanguageModel([], [])
     languages = [r["lang"] for r in sizes]
-    totals = labelled.sparkSession.createDataFrame([tuple(r) for r in sizes], "lang string, total long")
+    totals = labelled.sparkSession.createDataFrame(
+        [(i, *r) for i, r in enumerate(sizes)], "number int, lang string, total long")
     sample = known.select("doc_id", "text", "lang").join(F.broadcast(totals), "lang").filter(
         F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.col("total")) < max_documents)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.dropna().groupby("lang")["text"]:
+            for number, texts in batch.dropna().groupby("number")["text"]:
                 found, times = np.unique(np.concatenate([ngrams(t) for t in texts]), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": found.astype("int64"), "n": times})
+                yield pd.DataFrame({"number": number, "gram": found.astype("int64"), "n": times})
 
-    counts = sample.select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    frequent = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).filter("n > 1").withColumn("rank", rank)
-    top = frequent.filter(F.col("rank") <= ngrams_per_language).select("lang", "gram").toPandas()
+    counts = sample.select("number", "text").mapInPandas(count, "number int, gram long, n long")
+    rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("n"), "gram"))
+    frequent = counts.groupBy("number", "gram").agg(F.sum("n").alias("n")).filter("n > 1").withColumn("rank", rank)
+    top = frequent.filter(F.col("rank") <= ngrams_per_language).select("number", "gram").toPandas()
     kind = np.uint8 if len(languages) <= 8 else np.uint64
-    slots = np.zeros(1 << SLOT_BITS, kind)
-    for i, lang in enumerate(languages):
-        for at in _slots(top["gram"][top["lang"] == lang].to_numpy("uint32")):
-            slots[at] |= kind(1 << i)
-    return LanguageModel(languages, slots)
+    planes = [np.zeros(1 << SLOT_BITS, kind) for _ in range(0, len(languages), PLANE_BITS)]
+    for number, grams in top.groupby("number")["gram"]:
+        plane, bit = divmod(int(number), PLANE_BITS)
+        for at in _slots(grams.to_numpy("uint32")):
+            planes[plane][at] |= kind(1 << bit)
+    return LanguageModel(languages, planes)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -121,7 +128,12 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
 
 def known_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.2) -> DataFrame:
-    """The rows of ``docs`` in a language of the model; texts without letters and foreign ones go."""
+    """The rows of ``docs`` in a language of the model; texts without letters and foreign ones go.
+
+    A model that knows no language cannot call a text foreign: then all texts with letters stay.
+    """
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language_of(F.col("text"), model)
     return docs.filter((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 

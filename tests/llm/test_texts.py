@@ -78,6 +78,20 @@ def test_rare_languages_teach_with_all_their_documents(spark):
     assert [model.predict(t)[0] for t in (ENGLISH, GERMAN)] == ["en", "de"]
 
 
+def test_any_number_of_languages_can_be_learned(spark):
+    # Made-up languages of one word each.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    pairs = [(letters[i % 26], letters[(i // 26 * 7 + i * 3 + 1) % 26]) for i in range(70)]
+    texts = {f"x{i:02}": " ".join([f"{a}{b}{a}{a}{b}{b}"] * 5) for i, (a, b) in enumerate(pairs)}
+    rows = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(texts.items())], "doc_id long, text string, lang string")
+    model = language_id.train(rows)
+    assert {lang: model.predict(t)[0] for lang, t in texts.items()} == {lang: lang for lang in texts}
+    for unlabelled, kept in ((rows.limit(0), 0), (rows.withColumn("lang", F.lit(None).cast("string")), 70)):
+        model = language_id.train(unlabelled)
+        assert model.predict("the house") == ("und", 0.0)
+        assert language_id.known_language(unlabelled, model).count() == kept
+
+
 def test_quality_scores_separate_held_out_rows(spark, text):
     good = [(i, text(30 + i, i), 1) for i in range(120)]
     bad = [(1000 + i, " ".join(f"{w}###" for w in text(30 + i, i).upper().split()), 0) for i in range(120)]
