@@ -1,9 +1,10 @@
 """Find leaked credentials, with a random forest that sorts out false positives.
 
-Long words that mix character classes are candidates.  A forest trained on
-labelled findings judges each by its length, its changes between letters,
-digits and case, how much of it is made of dictionary syllables, the path of
-its document, and the words next to it.
+Long words are candidates, and so are long values between the quotes, commas
+and brackets of a word, as in JSON without blanks.  A forest trained on labelled
+findings judges each by its length, its characters, its changes between
+letters, digits and case, how much of it is made of dictionary syllables, the
+path of its document, and the words next to it.
 """
 
 from __future__ import annotations
@@ -19,35 +20,57 @@ from pyspark.sql import functions as F
 from tasklens.llm.expressions import let, words_of
 from tasklens.sources.tables import write_version
 
-MIN_LENGTH, MAX_LENGTH = 12, 512
+MIN_LENGTH = 12
 QUOTES = "\"'`,;()[]{}<>#*$%&!"
+#: Values within a word, and the marks that assign them.
+PARTS = r"""[^"'`=:,;(){}<>\[\]]+|[=:]+"""
 #: Words that name a credential, and words that name harmless identifiers.
 SECRET_WORDS = "token|secret|passw|pwd|api_?key|auth|credential|private|access_?key"
 HARMLESS_WORDS = "commit|sha|md5|checksum|digest|uuid|guid|version|card|phone|order|hash|build|revision"
 #: Paths whose credentials are usually made up.
 EXAMPLE_PATHS = "test|example|sample|fixture|mock|demo"
-FEATURES = ["length", "digits", "capitals", "changes", "distinct", "dictionary", "example_path", "assigned",
+FEATURES = ["length", "digits", "capitals", "foreign", "changes", "distinct", "dictionary", "example_path", "assigned",
             "secret_before", "harmless_before", "secret_after"]
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Candidate words of ``docs`` (doc_id, text and a path column) with their surroundings.
 
-    One row per candidate: ``position`` among the words, ``value`` without
-    quotes, the three words ``before`` and the word ``after`` it.
+    One row per candidate: ``position`` among the words, ``part`` within the
+    word, ``value`` without quotes, the three words or parts ``before`` and the
+    word ``after`` it.  A word without a long part is a candidate as a whole.
     """
 
+    def last_three(items: Column, end: Column) -> Column:
+        return F.slice(items, F.greatest(end - 2, F.lit(1)), F.least(end, F.lit(3)))
+
+    def long_values(words: Column, position: Column, parts: Column) -> Column:
+        numbered = F.transform(parts, lambda p, k: F.struct(k.alias("part"), _bare(p).alias("value")))
+        return F.transform(F.filter(numbered, lambda v: F.length(v["value"]) >= MIN_LENGTH), lambda v: F.struct(
+            position.alias("position"), v["part"].alias("part"), v["value"].alias("value"),
+            let(F.concat(last_three(words, position), last_three(parts, v["part"])),
+                lambda near: F.array_join(last_three(near, F.size(near)), " ")).alias("before"),
+            F.when(v["part"] + 1 < F.size(parts), "").otherwise(F.coalesce(F.get(words, position + 1), F.lit(""))).alias("after")))
+
     def near_long_words(words: Column) -> Column:
         long_words = F.filter(F.transform(words, lambda w, i: F.struct(i.alias("position"), w.alias("word"))),
-                              lambda x: (F.length(x["word"]) >= MIN_LENGTH) & x["word"].rlike("[0-9]"))
-        return F.transform(long_words, lambda x: F.struct(
-            x["position"].alias("position"), F.btrim(x["word"], F.lit(QUOTES)).alias("value"),
-            F.array_join(F.slice(words, F.greatest(x["position"] - 2, F.lit(1)), F.least(x["position"], F.lit(3))), " ").alias("before"),
-            F.coalesce(F.get(words, x["position"] + 1), F.lit("")).alias("after")))
+                              lambda x: F.length(x["word"]) >= MIN_LENGTH)
+        return F.flatten(F.transform(long_words, lambda x: let(
+            _parts(x["word"]), lambda parts: long_values(words, x["position"], parts))))
 
+    # The outer form keeps the optimizer from computing the array twice to test if it is empty.
     found = docs.select("doc_id", F.coalesce(F.col(path), F.lit("")).alias("path"),
-                        F.inline(let(words_of(F.col("text")), near_long_words)))
-    return found.filter(F.length("value").between(MIN_LENGTH, MAX_LENGTH))
+                        F.inline_outer(let(words_of(F.col("text")), near_long_words)))
+    return found.filter(F.col("value").isNotNull())
+
+
+def _bare(value: Column) -> Column:
+    return F.btrim(value, F.lit(QUOTES))
+
+
+def _parts(word: Column) -> Column:
+    return let(F.regexp_extract_all(word, F.lit(PARTS), F.lit(0)), lambda parts: F.when(
+        F.exists(parts, lambda p: F.length(_bare(p)) >= MIN_LENGTH), parts).otherwise(F.array(word)))
 
 
 def common_syllables(texts: DataFrame, n: int = 500) -> list[str]:
@@ -59,21 +82,22 @@ def common_syllables(texts: DataFrame, n: int = 500) -> list[str]:
 
 
 def _pieces(word: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(word) - 2, F.lit(1))), lambda i: F.substring(word, i, 3))
+    """All runs of three characters, in time linear in the length."""
+    return F.regexp_extract_all(word, F.lit("(?s)(?=(.{3}))"), F.lit(1))
 
 
 def _features(found: DataFrame, syllables: list[str]) -> DataFrame:
     value, n = F.col("value"), F.length("value").cast("double")
     classes = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]", "a"), "[A-Z]", "A"), "[0-9]", "0")
     runs = F.length(F.regexp_replace(classes, r"(.)\1+", "$1"))
-    known = F.array(*[F.lit(s) for s in syllables])
-    pieces = _pieces(F.lower(value))
+    known = let(F.array_distinct(_pieces(F.lower(value))), lambda pieces: F.size(
+        F.filter(pieces, lambda p: p.isin(syllables))) / F.greatest(F.size(pieces), F.lit(1)))
     before, after = F.lower("before"), F.lower("after")
     flag = lambda test: test.cast("double")
     columns = [
         n, F.length(F.regexp_replace(value, "[^0-9]", "")) / n, F.length(F.regexp_replace(value, "[^A-Z]", "")) / n,
-        runs / n, F.size(F.array_distinct(F.split(value, ""))) / n,
-        F.size(F.array_intersect(pieces, known)) / F.size(F.array_distinct(pieces)),
+        F.length(F.regexp_replace(value, "[ -~]", "")) / n, runs / n, F.size(F.array_distinct(F.split(value, ""))) / n,
+        known,
         flag(F.lower("path").rlike(EXAMPLE_PATHS)), flag(F.trim("before").rlike("[=:]$")),
         flag(before.rlike(SECRET_WORDS)), flag(before.rlike(HARMLESS_WORDS)), flag(after.rlike(SECRET_WORDS))]
     measured = found.withColumns(dict(zip(FEATURES, columns)))
@@ -94,7 +118,7 @@ def train(findings: DataFrame, syllables: list[str], trees: int = 40, seed: int
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source") -> DataFrame:
-    """Secrets in ``docs``: document, word position, length, a masked value and the forest's probability.
+    """Secrets in ``docs``: document, word position, part of the word, length, a masked value and the forest's probability.
 
     Null and empty texts have none; a null path counts as empty.
     """
@@ -102,4 +126,4 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source") -> D
     score = vector_to_array("probability")[1]
     masked = F.concat(F.substring("value", 1, 4), F.lit("..."))
     return judged.withColumn("score", score).filter("score >= 0.5").select(
-        "doc_id", "position", F.length("value").alias("length"), masked.alias("masked"), "score")
+        "doc_id", "position", "part", F.length("value").alias("length"), masked.alias("masked"), "score")

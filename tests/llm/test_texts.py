@@ -126,3 +126,14 @@ def test_forest_tells_secrets_from_checksums(spark):
     rows = [(1, f'set token = "{"9f8e7d6c5b4a" * 3}" now', "src"), (2, f"in commit {'9f8e7d6c5b4a' * 3} we", None), (3, None, None), (4, "", "x")]
     found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), model)
     assert [(r.doc_id, r.position, r.length) for r in found.collect()] == [(1, 3, 36)]
+
+
+def test_secrets_without_blanks_or_digits_are_candidates(spark, text):
+    # Made-up credentials.
+    password, signed = "kX!vLq_RtZ-mWp", "eyJhbGci0iJ" * 60
+    packed = '{"items":["' + '","'.join(text(90).split()) + f'"],"password":"{password}","next":1}}'
+    rows = [(1, packed), (2, f"token {signed} end"), (3, f"password: {password}"), (4, "a1,b2:c3;d4=e5"), (5, None), (6, "")]
+    found = secret_scan.candidates(spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("src"))).collect()
+    got = {(r.doc_id, r.value): r.before for r in found}
+    assert {(1, password), (2, signed), (3, password), (4, "a1,b2:c3;d4=e5")} == set(got)
+    assert got[1, password].endswith("password :")
