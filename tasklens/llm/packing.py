@@ -44,7 +44,7 @@ PIECES_WITH_IDS = PIECES + ", ids array<int>"
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -64,7 +64,7 @@ class _WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.characters = _byte_characters()
+        self.characters = byte_characters()
 
     def __missing__(self, word: str) -> bytes:
         if plain := _PLAIN_WORD.fullmatch(word):
