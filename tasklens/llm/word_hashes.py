@@ -42,23 +42,37 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_words(text: str | None, fold_case: bool = True) -> np.ndarray:
-    """64-bit hashes of the words of ``text`` in order; A-Z count as a-z if ``fold_case``."""
-    if not text:
-        return np.empty(0, np.uint64)
+def _word_bytes(text: str, fold_case: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of ``text``, and where its words start and end."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     if fold_case:
         data = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    return data, edges[::2], edges[1::2]
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     powers, inverse = _tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def hash_words(text: str | None, fold_case: bool = True) -> np.ndarray:
+    """64-bit hashes of the words of ``text`` in order; A-Z count as a-z if ``fold_case``."""
+    return _hashes(*_word_bytes(text, fold_case)) if text else np.empty(0, np.uint64)
+
+
+def hash_words_and_endings(text: str | None, n_bytes: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of words, without regard to the case of A-Z, and those of their last ``n_bytes`` bytes."""
+    if not text:
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+    data, starts, ends = _word_bytes(text, True)
+    return _hashes(data, starts, ends), _hashes(data, np.maximum(starts, ends - n_bytes), ends)
+
+
 def hash_shingles(words: np.ndarray, width: int) -> np.ndarray:
     """Hashes of every run of ``width`` words, in order; a shorter text is one run."""
     if not len(words):
