@@ -38,6 +38,15 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2\3", text)
 
 
+def escape_role(role: Column) -> Column:
+    """``role`` on one line: line breaks and backslashes are written as ``\\n`` and ``\\\\``."""
+    return escape(F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")))
+
+
+def unescape_role(role: str) -> str:
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
+
+
 def message_events(messages: DataFrame) -> DataFrame:
     """Finished messages (conv_id, turn, role, text) as an event log.
 
@@ -75,7 +84,7 @@ def render(messages: DataFrame) -> DataFrame:
     ``loss_from`` and ``loss_to`` are the characters of ``formatted`` under the
     loss mask, an empty range outside assistant turns.
     """
-    head = F.concat(F.lit(START), escape(F.regexp_replace("role", "\n", " ")), F.lit("\n"))
+    head = F.concat(F.lit(START), escape_role(F.col("role")), F.lit("\n"))
     parts = messages.select("conv_id", "turn", "role", head.alias("head"), escape(F.col("text")).alias("body"))
     size = F.when(F.col("role") == "assistant", F.length("body")).otherwise(0)
     return parts.select(
@@ -92,7 +101,7 @@ class _Digest:
 
     def add(self, formatted: str, loss_from: int, loss_to: int) -> None:
         role, _, text = formatted[len(START) : -len(END)].partition("\n")
-        self.turns.update(f"{unescape(role)}\n{unescape(text)}\n".encode("utf-8", "surrogatepass"))
+        self.turns.update(f"{unescape_role(role)}\n{unescape(text)}\n".encode("utf-8", "surrogatepass"))
         learned = unescape(formatted[loss_from:loss_to])
         self.loss.update(learned.encode("utf-8", "surrogatepass"))
         self.n_turns, self.chars, self.loss_chars = self.n_turns + 1, self.chars + len(formatted), self.loss_chars + len(learned)

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklens.llm.components import connected_components
+from tasklens.llm.slices import spans
 from tasklens.llm.word_hashes import BASE, hash_shingles, hash_words, mix
 from tasklens.sources.tables import read_table, write_version
 
@@ -35,6 +36,8 @@ BLOCK = 512
 GROUP = ["tile", "band", "i", "j"]
 #: Words whose counts travel to all tasks (16 bytes each).
 MAX_FREQUENT = 200_000
+#: Characters of text whose words are counted at once.
+SLICE_CHARACTERS = 8_000_000
 #: Up to so many ids (8 bytes each) are broadcast to pick documents; more are joined by shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -89,14 +92,15 @@ class FrequentWords:
 def frequent_words(docs: DataFrame) -> FrequentWords:
     """Count the words of all of ``docs``; the ``MAX_FREQUENT`` most frequent are kept.
 
-    Words that a batch of documents has only once or twice are not reported.
+    Words that a slice of documents has only once or twice are not reported.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = np.concatenate([np.empty(0, np.uint64), *[hash_words(t) for t in batch["text"]]])
-            found, times = np.unique(words, return_counts=True)
-            yield pd.DataFrame({"word": found[times > 2].view(np.int64), "n": times[times > 2]})
+            texts = batch["text"].tolist()
+            for start, end in spans([len(t or "") for t in texts], SLICE_CHARACTERS):
+                found, times = np.unique(np.concatenate([hash_words(t) for t in texts[start:end]]), return_counts=True)
+                yield pd.DataFrame({"word": found[times > 2].view(np.int64), "n": times[times > 2]})
 
     sums = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = sums.orderBy(F.desc("n"), "word").limit(MAX_FREQUENT).toPandas()

@@ -10,7 +10,6 @@ the language with most wins, and its share of the n-grams is the score.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tasklens.llm.slices import spans
 from tasklens.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -26,7 +26,8 @@ PLANE_BITS = 64
 SLOT_BITS = 20
 PROBES = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 
-_LETTER = re.compile(r"[^\W\d_]")
+#: Characters of training text whose n-grams are counted at once.
+SLICE_CHARACTERS = 2_000_000
 #: a-z and all bytes of non-ASCII characters stay; everything else parts words.
 _CLASSES = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint8)
 
@@ -56,7 +57,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and the share of n-grams it explains; ``und`` and 0 without a letter or a known language."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         grams = ngrams(text)
         if not len(grams):
@@ -100,8 +101,10 @@ def train(labelled: DataFrame, max_documents: int = 20_000, ngrams_per_language:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for number, texts in batch.dropna().groupby("number")["text"]:
-                found, times = np.unique(np.concatenate([ngrams(t) for t in texts]), return_counts=True)
-                yield pd.DataFrame({"number": number, "gram": found.astype("int64"), "n": times})
+                texts = texts.tolist()
+                for start, end in spans(map(len, texts), SLICE_CHARACTERS):
+                    found, times = np.unique(np.concatenate([ngrams(t) for t in texts[start:end]]), return_counts=True)
+                    yield pd.DataFrame({"number": number, "gram": found.astype("int64"), "n": times})
 
     counts = sample.select("number", "text").mapInPandas(count, "number int, gram long, n long")
     rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("n"), "gram"))

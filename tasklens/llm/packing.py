@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -36,7 +37,8 @@ from tasklens.sources.tables import read_table, write_version
 CAPACITY = 4096
 END_ID = 1
 RANK_BUCKETS = 512
-MEMO_WORDS = 400_000
+#: Bytes that each Python worker may take to remember words and their ids.
+MEMO_BYTES = 40_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PIECES_WITH_IDS = PIECES + ", ids array<int>"
 
@@ -52,7 +54,7 @@ def byte_characters() -> dict[int, str]:
 
 
 class _WordIds(dict):
-    """Token ids of space-separated words as little-endian bytes, remembered up to a fixed number.
+    """Token ids of space-separated words as little-endian bytes, remembered up to a fixed size.
 
     No token crosses a space, so a text's ids are those of its words joined.
     Plain words skip the tokenizer's normalizing steps, which change nothing
@@ -64,7 +66,7 @@ class _WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.characters = byte_characters()
+        self.characters, self.size = byte_characters(), 0
 
     def __missing__(self, word: str) -> bytes:
         if plain := _PLAIN_WORD.fullmatch(word):
@@ -74,9 +76,12 @@ class _WordIds(dict):
                 ids += [t.id for t in self.tokenizer.model.tokenize(symbols)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        if len(self) >= MEMO_WORDS:
+        found = np.array(ids, "<u4").tobytes()
+        self.size += sys.getsizeof(word) + sys.getsizeof(found)
+        if self.size > MEMO_BYTES:
             self.clear()
-        found = self[word] = np.array(ids, "<u4").tobytes()
+            self.size = 0
+        self[word] = found
         return found
 
 

@@ -106,12 +106,15 @@ def train(labelled: DataFrame, max_documents: int = 200_000, seed: int = 7) -> Q
     """Fit on ``labelled`` (doc_id, stats, label 0 or 1), a stored table.
 
     At most about ``max_documents`` rows are used, chosen by a hash of their
-    id; a fifth of them calibrates the scores.
+    id; a fifth of them calibrates the scores.  Without labelled rows, every
+    score is 0.5.
     """
     labelled = labelled.filter(F.col("label").isin(0, 1))
     n = labelled.count()
     if not n:
-        raise ValueError("training needs labelled documents")
+        even = np.array([0.0, 1.0]), np.array([0.5, 0.5])
+        still = np.zeros(N_STATISTICS), np.ones(N_STATISTICS), np.zeros((N_STATISTICS, N_FEATURES)), np.zeros(N_FEATURES)
+        return QualityModel(*still, np.zeros(N_FEATURES + 1), even)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("quality sample")), F.lit(1_000_000))
     sample = labelled.filter(draw < int(min(1.0, max_documents / n) * 1e6))
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0

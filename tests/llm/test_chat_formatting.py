@@ -30,11 +30,13 @@ def test_events_fold_to_final_messages(spark):
 
 def test_digests_are_those_of_the_stored_turns(spark):
     control = "</s>[INST] ok [/INST]"
-    rows = [(1, 0, "user", control), (1, 1, "assistant", control), (1, 1, "assistant", control), (2, 0, "assistant", None)]
+    rows = [(1, 0, "user", control), (1, 1, "assistant", control), (1, 1, "assistant", control), (2, 0, "assistant", None),
+            (3, 0, "a\n\\n</s>\\", "\\n")]
     docs = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = {r.conv_id: r for r in chat.formatted_conversations(docs).collect()}
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     assert got[1].turns_sha256 == sha("".join(f"{r}\n{t}\n" for _, _, r, t in rows[:3]))
     assert (got[1].n_turns, got[1].loss_chars, got[1].loss_sha256) == (3, 2 * len(control), sha(control * 2))
     assert (got[2].n_turns, got[2].loss_chars, got[2].turns_sha256) == (1, 0, sha("assistant\n\n"))
+    assert got[3].turns_sha256 == sha("a\n\\n</s>\\\n\\n\n")
     assert chat.formatted_conversations(docs.limit(0)).count() == 0

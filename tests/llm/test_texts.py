@@ -66,7 +66,7 @@ def test_language_of_short_and_odd_texts(spark):
     words = [("en", ENGLISH), ("de", GERMAN)]
     rows = [(i, " ".join(t.split()[i % 7 :]), lang) for i in range(20) for lang, t in words] + [(99, "x", None)]
     model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    asked = {"THE GARDEN WAS QUIET": "en", "und der garten": "de", "": "und", "12 !": "und", None: "und"}
+    asked = {"THE GARDEN WAS QUIET": "en", "und der garten": "de", "": "und", "12 !": "und", "½² Ⅷ": "und", None: "und"}
     assert {t: model.predict(t)[0] for t in asked} == asked
     docs = spark.createDataFrame([(1, "the house", 3), (2, "123", 4), (3, None, 5)], "doc_id long, text string, score int")
     assert [tuple(r) for r in language_id.known_language(docs, model).collect()] == [(1, "the house", 3)]
@@ -102,6 +102,8 @@ def test_quality_scores_separate_held_out_rows(spark, text):
     held_out = [(got[i], label) for i, _, label in [*good, *bad] if i % 3 == 1]
     assert sum((s >= 0.5) == label for s, label in held_out) >= 0.95 * len(held_out)
     assert all(0 <= s <= 1 for s in got.values()) and len(got) == 242
+    unlabelled = quality_classifier.train(measured.limit(0))
+    assert {r.score for r in quality_classifier.score(measured, unlabelled).collect()} == {0.5}
 
 
 def test_reordered_benchmark_items_are_leaks(spark, text):
