@@ -4,10 +4,11 @@ import statistics
 
 import pytest
 from conftest import SMALL, SF
+from pyspark.sql import functions as F
 
 from tasklens.operators import features, models, recommend
 from tasklens.plans import jobs
-from tasklens.sources.tables import read_table
+from tasklens.sources.tables import read_table, write_version
 
 LEVELS = ["energy_level", "focus_level", "difficulty"]
 RANGES = {"energy_level": (1, 10), "focus_level": (1, 10), "difficulty": (1, 5)}
@@ -78,13 +79,18 @@ def _brute_force(log_rows, query, stop):
         nc = (1 if c_text else 0) + sum(z * z for z in c_z.values()) + sum(getattr(r, c) is not None for c in CATS)
         s = dot / math.sqrt(nq * nc) if nq and nc else 0.0
         if s < 1 - 1e-9:
-            scored.append((-s, r.task_id, s))
+            scored.append((-round(s, 12), r.task_id, s))
     scored.sort()
     return [(i + 1, t, s) for i, (_, t, s) in enumerate(scored[: query.top_n])]
 
 
-def test_recommendations_match_brute_force(spark):
-    log = jobs.clean_log(spark, SF)
+@pytest.mark.parametrize("block", [4096, 40])
+def test_recommendations_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(recommend, "BLOCK", block)
+    monkeypatch.setattr(recommend, "REQUESTS_AT_ONCE", 3)
+    # some tasks lose their category and mood, which counts as absent
+    blank = lambda c, n: F.when(F.col("task_id") % n != 0, F.col(c)).alias(c)
+    log = write_version(jobs.clean_log(spark, SF).withColumns({"category": blank("category", 5), "mood": blank("mood", 7)}), spark, "log")
     queries = read_table(spark, SF, "rec_queries")
     got = {}
     for r in recommend.recommend_tasks(log, queries).collect():
