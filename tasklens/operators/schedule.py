@@ -23,6 +23,8 @@ from tasklens.schema import TASK_COLUMNS
 from tasklens.sources.tables import write_version
 
 KEYS = ["user_id", "date"]
+#: Rejected requests of one day that are handled in one task.
+REQUESTS_AT_ONCE = 10_000
 
 
 def overlap_check(df: DataFrame) -> DataFrame:
@@ -62,15 +64,22 @@ def _at(date_col: str, clock_col: str):
                               F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz")
 
 
+def _known_minutes():
+    return F.nanvl("time_taken", F.lit(None).cast("double"))
+
+
 def request_intervals(requests: DataFrame) -> DataFrame:
-    """Requests with their interval and whether they are well-formed."""
+    """Requests with their interval and whether they are well-formed.
+
+    NaN minutes are well-formed but end nothing: without an end of its own, such a request collides with nothing.
+    """
     start_ok = F.coalesce(F.col("start_clock").rlike(_CLOCK), F.lit(False))
     end_ok = F.coalesce(F.col("end_clock").rlike(_CLOCK), F.lit(False))
-    tt_ok = F.coalesce((F.col("time_taken") > 0) & ~F.isnan("time_taken"), F.lit(False))
+    tt_ok = F.coalesce(F.col("time_taken") > 0, F.lit(False))
     name_ok = F.coalesce(strip_ws("task") != "", F.lit(False))
     start = F.when(start_ok, _at("date", "start_clock"))
     valid = name_ok & start_ok & tt_ok
-    end = F.when(end_ok, _at("date", "end_clock")).otherwise(minutes_after(start, F.col("time_taken")))
+    end = F.when(end_ok, _at("date", "end_clock")).otherwise(minutes_after(start, _known_minutes()))
     return requests.withColumn("_valid", valid).withColumn("start_time", F.when(F.col("_valid"), start)).withColumn(
         "end_time", F.when(F.col("_valid"), end))
 
@@ -80,11 +89,29 @@ def _micros(c: str):
     return F.unix_micros(F.col(c).cast("timestamp"))
 
 
+def overlap_groups(rows: DataFrame, pid: str) -> DataFrame:
+    """Add ``group`` to rows (user_id, date, ``pid``, lo, hi): intervals that overlap, directly or through others, share it.
+
+    A group begins where no earlier interval of the day reaches, and is named
+    by that time.  Both steps are prefix statistics, so one busy day is spread
+    over many tasks.  ``rows`` must be a stored table.
+    """
+    spark = rows.sparkSession
+    probes = rows.select(*KEYS, F.col(pid).alias("pid"), F.col("lo").alias("t"))
+    reached = prefix_stat(rows.select(*KEYS, F.col("lo").alias("t"), F.col("hi").alias("v")), probes, KEYS, strict=True, stat="max")
+    placed = rows.join(reached.toDF(pid, "reached"), pid)
+    placed = write_version(placed, spark, "reached_intervals")
+    begins = placed.filter(F.col("reached").isNull() | (F.col("reached") <= F.col("lo"))).select(
+        *KEYS, F.col("lo").alias("t"), F.col("lo").alias("v"))
+    group = prefix_stat(begins, probes, KEYS, strict=False, stat="max")
+    return rows.join(group.toDF(pid, "group"), pid)
+
+
 _FOLD_SCHEMA = StructType([StructField("request_id", LongType()), StructField("accepted", BooleanType())])
 
 
 def _admit_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy one-by-one admission of one person's requests on one date.
+    """Greedy one-by-one admission of requests that overlap, directly or through others.
 
     Accepted intervals of positive length never overlap one another, so they
     are kept sorted by start and only the nearest one needs checking.
@@ -124,28 +151,99 @@ def admit_requests(log: DataFrame, requests: DataFrame) -> DataFrame:
 
     Collisions with the log use a prefix maximum: a request collides with a
     logged task iff the largest end among tasks starting before the request's
-    end exceeds the request's start.  Only requests that pass this check are
-    folded in submission order, per person and date.
+    end exceeds the request's start.  Only days with requests are looked at.
+    Requests that pass this check are accepted at once if they overlap no other
+    request; those that do are folded in submission order, group by group.
     """
-    req = request_intervals(requests)
-    valid = req.filter("_valid")
-    logged = log.select(*KEYS, F.col("start_time").alias("t"), F.col("end_time").alias("v"))
-    probes = valid.select(*KEYS, F.col("request_id").alias("pid"), F.col("end_time").alias("t"))
+    spark = log.sparkSession
+    req = write_version(request_intervals(requests), spark, "request_intervals")
+    timed = req.filter("_valid AND end_time IS NOT NULL")
+    days = write_version(timed.select(*KEYS).distinct(), spark, "requested_days")
+    logged = log.select(*KEYS, F.col("start_time").alias("t"), F.col("end_time").alias("v")).join(days, KEYS, "left_semi")
+    logged = write_version(logged, spark, "logged_intervals")
+    probes = timed.select(*KEYS, F.col("request_id").alias("pid"), F.col("end_time").alias("t"))
     latest_end = prefix_stat(logged, probes, KEYS, strict=True, stat="max")
-    checked = valid.join(latest_end.withColumnRenamed("pid", "request_id"), "request_id", "left").withColumn(
-        "_log_hit", F.coalesce(F.col("max") > F.col("start_time"), F.lit(False)))
-    free = checked.filter(~F.col("_log_hit")).select(
-        "user_id", "date", "request_id", _micros("start_time").alias("s"), _micros("end_time").alias("e"))
-    admitted = free.groupBy("user_id", "date").applyInPandas(_admit_in_order, _FOLD_SCHEMA)
+    checked = timed.join(latest_end.withColumnRenamed("pid", "request_id"), "request_id", "left").filter(
+        F.col("max").isNull() | (F.col("max") <= F.col("start_time")))
+    free = write_version(checked.select(
+        *KEYS, "request_id", "start_time", "end_time", F.least("start_time", "end_time").alias("lo"),
+        F.greatest("start_time", "end_time").alias("hi")), spark, "requests_off_the_log")
+    grouped = write_version(overlap_groups(free, "request_id"), spark, "overlapping_requests")
+    group = [*KEYS, "group"]
+    sizes = write_version(grouped.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")), spark, "overlap_sizes")
+    crowded = grouped.join(sizes.filter("_n > 1").select(*group), group, "left_semi").select(
+        *group, "request_id", _micros("start_time").alias("s"), _micros("end_time").alias("e"))
+    folded = crowded.groupBy(*group).applyInPandas(_admit_in_order, _FOLD_SCHEMA)
+    alone = grouped.join(sizes.filter("_n = 1").select(*group), group, "left_semi").select("request_id", F.lit(True).alias("accepted"))
+    admitted = write_version(folded.unionByName(alone), spark, "admitted_requests")
     status = (
         F.when(~F.col("_valid"), "invalid")
-        .when(F.coalesce(F.col("accepted"), F.lit(False)), "accepted")
+        .when(F.col("end_time").isNull() | F.coalesce(F.col("accepted"), F.lit(False)), "accepted")
         .otherwise("collision")
     )
     return req.join(admitted, "request_id", "left").select(
         "request_id", "user_id", status.alias("status"), "start_time", "end_time")
 
 
+# -- free slots ------------------------------------------------------------------
+
+_SLOTS = "request_id long, slot long"
+
+
+def _first_free(requests: pd.DataFrame, busy: pd.DataFrame) -> pd.DataFrame:
+    """The earliest start, at or after the wanted one, from which a request's length is free.
+
+    A length L starting at t hits the interval (s, e) iff s - L < t < e.  Taken
+    by s, the first interval that leaves room before it ends the search.
+    """
+    busy = busy.sort_values("s")
+    starts = np.append(busy["s"].to_numpy("int64"), np.iinfo("int64").max)
+    reached = np.maximum.accumulate(np.append(np.iinfo("int64").min, busy["e"].to_numpy("int64")))
+    slots = []
+    for wanted, length in zip(requests["wanted"], requests["length"]):
+        at = np.maximum(reached, wanted)
+        slots.append(int(at[np.argmax(starts - length >= at)]))
+    return pd.DataFrame({"request_id": requests["request_id"], "slot": slots})
+
+
+def suggest_free_slots(log: DataFrame, requests: DataFrame, status: DataFrame) -> DataFrame:
+    """For every request with status 'collision', the next time of the same day that is free for as long.
+
+    Logged tasks and accepted requests are busy; touching them is allowed, and
+    suggestions reserve nothing.  The slot is null if nothing fits before
+    midnight or the minutes are NaN.  Busy intervals that overlap travel as one,
+    so a day has no more of them than gaps; many requests of one day are split.
+    """
+    spark = log.sparkSession
+    wanted = requests.withColumn("wanted_start", _at("date", "start_clock"))
+    length = _micros("until") - _micros("wanted_start")
+    asked = wanted.withColumn("until", minutes_after("wanted_start", _known_minutes())).join(
+        status.filter("status = 'collision'").select("request_id"), "request_id").select(
+        "request_id", *KEYS, "wanted_start", length.alias("length"))
+    asked = write_version(asked, spark, "rejected_requests")
+    sizes = asked.filter("length IS NOT NULL").groupBy(*KEYS).agg(F.ceil(F.count(F.lit(1)) / REQUESTS_AT_ONCE).alias("parts"))
+    sizes = write_version(sizes, spark, "rejected_days")
+
+    accepted = status.filter("status = 'accepted' AND end_time IS NOT NULL").join(requests.select("request_id", "date"), "request_id")
+    busy = log.select(*KEYS, "start_time", "end_time").unionByName(accepted.select(*KEYS, "start_time", "end_time"))
+    busy = busy.join(sizes.select(*KEYS), KEYS, "left_semi").withColumn("id", F.monotonically_increasing_id())
+    busy = write_version(busy.withColumnsRenamed({"start_time": "lo", "end_time": "hi"}), spark, "busy_intervals")
+    forward = write_version(busy.filter("lo < hi"), spark, "busy_spans")
+    merged = overlap_groups(forward, "id").groupBy(*KEYS, "group").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    spans = merged.select(*KEYS, "lo", "hi").unionByName(busy.filter("lo >= hi").select(*KEYS, "lo", "hi").distinct())
+    spans = spans.select(*KEYS, _micros("lo").alias("s"), _micros("hi").alias("e")).join(sizes, KEYS)
+    spans = spans.select(F.col("user_id").alias("u"), F.col("date").alias("d"), "s", "e",
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("p"))
+    parted = asked.filter("length IS NOT NULL").join(sizes, KEYS).withColumn("part", F.pmod(F.xxhash64("request_id"), F.col("parts")))
+    parted = parted.select("request_id", *KEYS, "part", "length", _micros("wanted_start").alias("wanted"))
+    found = parted.groupBy(*KEYS, "part").cogroup(spans.groupBy("u", "d", "p")).applyInPandas(_first_free, _SLOTS)
+    fits = F.col("slot") + F.col("length") <= F.unix_micros(F.date_add("date", 1).cast("timestamp"))
+    start = F.when(fits, F.timestamp_add("MICROSECOND", F.col("slot") - _micros("wanted_start"), F.col("wanted_start")))
+    return asked.join(found, "request_id", "left").withColumn("slot_start", start).select(
+        "request_id", "user_id", "wanted_start", "slot_start",
+        F.timestamp_add("MICROSECOND", F.col("length"), F.col("slot_start")).alias("slot_end"))
+
+
 def dense_ids(df: DataFrame, order: list, first: DataFrame | int) -> DataFrame:
     """Add ``task_id`` = first, first + 1, ... in ``order``, without a single-partition window.
 
@@ -183,9 +281,9 @@ def accepted_rows(requests: DataFrame, status: DataFrame, log: DataFrame) -> Dat
 
 
 def _request_rows(requests: DataFrame, status: DataFrame) -> DataFrame:
-    """Accepted requests as clean log rows with ``request_id`` in place of a task id."""
-    acc = status.filter(F.col("status") == "accepted").select("request_id", "start_time", "end_time")
-    rows = requests.drop("start_time", "end_time").join(acc, "request_id").select(
+    """Accepted requests as clean log rows with ``request_id`` in place of a task id; an unknown length can't be logged."""
+    acc = status.filter("status = 'accepted' AND end_time IS NOT NULL").select("request_id", "start_time", "end_time")
+    rows = requests.drop("start_time", "end_time").filter("NOT isnan(time_taken)").join(acc, "request_id").select(
         "request_id", "user_id", "date", normalize_name("task").alias("task"), "start_time", "end_time",
         "time_taken", F.coalesce("category", F.lit("Other")).alias("category"),
         F.coalesce("priority", F.lit("Medium")).alias("priority"),

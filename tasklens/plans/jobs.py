@@ -352,7 +352,7 @@ def overlap_check(spark, data_dir):
 
 def add_tasks(spark, data_dir):
     """Admit the submitted requests in order and write the new log version with the accepted rows."""
-    log = clean_log(spark, data_dir)
+    log = written_clean_log(spark, data_dir)
     requests = read_table(spark, data_dir, "task_requests")
     status = write_version(schedule.admit_requests(log, requests), spark, "request_status")
     new_log = log.unionByName(schedule.accepted_rows(requests, status, task_log(spark, data_dir)))
@@ -360,6 +360,13 @@ def add_tasks(spark, data_dir):
     return status
 
 
+def suggest_free_slots(spark, data_dir):
+    """Offer the next free time of the day for every request that collides."""
+    log, requests = written_clean_log(spark, data_dir), read_table(spark, data_dir, "task_requests")
+    status = write_version(schedule.admit_requests(log, requests), spark, "request_status")
+    return schedule.suggest_free_slots(log, requests, status)
+
+
 def busy_time(spark, data_dir):
     return schedule.busy_time(clean_log(spark, data_dir))
 

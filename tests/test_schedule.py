@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from conftest import SF, assert_same, duck, with_clean
 
@@ -6,7 +7,7 @@ from tasklens.operators import cleaning, schedule
 from tasklens.plans import jobs
 from tasklens.schema import EDIT_SCHEMA, IMPORT_SCHEMA, REQUEST_SCHEMA, TASK_SCHEMA
 from tasklens.sources.imports import ingest_task_files
-from tasklens.sources.tables import read_table
+from tasklens.sources.tables import read_table, write_version
 
 
 def test_overlap_check_matches_pairwise_sql(spark):
@@ -65,6 +66,57 @@ def test_collision_demo(spark):
                    7: "accepted", 8: "collision", 9: "accepted"}
 
 
+def _requests(spark, *rows):
+    """Made-up requests of one person on one day: id, start, end or None, minutes."""
+    day = dt.date(2024, 1, 1)
+    return spark.createDataFrame([(i, 1, day, "x", m, s, e) for i, s, e, m in rows],
+                                 "request_id long, user_id long, date date, task string, time_taken double, start_clock string, end_clock string")
+
+
+def test_a_busy_day_is_admitted_in_groups(spark):
+    draw = random.Random(1)
+    clock = lambda: f"{draw.randrange(24):02}:{draw.randrange(60):02}"
+    rows = [(i, clock(), draw.choice([None, None, clock()]), float(draw.choice([0.5, 5, 20, 90]))) for i in range(150)]
+    requests = _requests(spark, *rows)
+    log = spark.createDataFrame([], "user_id long, date date, start_time timestamp_ntz, end_time timestamp_ntz")
+    status = schedule.admit_requests(log, requests).join(requests.select("request_id", "date"), "request_id").collect()
+    assert {r.request_id: r.status for r in status} == _brute_force_admission([], status)
+    unknown = _requests(spark, (1, "09:00", None, 60.0), (2, "09:30", None, float("nan")), (3, "09:30", "09:40", float("nan")))
+    got = {r.request_id: r.status for r in schedule.admit_requests(log, unknown).collect()}
+    assert got == {1: "accepted", 2: "accepted", 3: "collision"}
+
+
+def test_free_slots_follow_worked_example(spark):
+    at = lambda h, m=0: dt.datetime(2024, 1, 1, h, m)
+    day = dt.date(2024, 1, 1)
+    log = spark.createDataFrame([(1, day, at(9), at(10)), (1, day, at(10, 20), at(11)), (1, day, at(22), at(23, 50))],
+                                "user_id long, date date, start_time timestamp_ntz, end_time timestamp_ntz")
+    requests = _requests(spark, (1, "09:30", None, 30.0), (2, "09:30", None, 20.0), (3, "22:30", None, 11.0),
+                         (4, "22:30", None, 10.0), (5, "09:10", "09:20", float("nan")), (6, "12:00", None, 5.0))
+    slots = schedule.suggest_free_slots(log, requests, schedule.admit_requests(log, requests)).collect()
+    assert {r.request_id: (r.slot_start, r.slot_end) for r in slots} == {
+        1: (at(11), at(11, 30)), 2: (at(10), at(10, 20)), 3: (None, None), 4: (at(23, 50), at(0) + dt.timedelta(days=1)), 5: (None, None)}
+
+
+def test_free_slots_equal_brute_force(spark):
+    log, requests = jobs.written_clean_log(spark, SF), read_table(spark, SF, "task_requests")
+    status = write_version(schedule.admit_requests(log, requests), spark, "status")
+    taken = {}
+    for r in log.select("user_id", "date", "start_time", "end_time").collect() + status.filter("status = 'accepted'").join(
+            requests.select("request_id", "date"), "request_id").select("user_id", "date", "start_time", "end_time").collect():
+        taken.setdefault((r.user_id, r.date), []).append((r.start_time, r.end_time))
+    asked = {r.request_id: r for r in requests.collect()}
+    slots = schedule.suggest_free_slots(log, requests, status).collect()
+    assert len(slots) == status.filter("status = 'collision'").count() > 0
+    for r in slots:
+        q = asked[r.request_id]
+        busy, length = taken[q.user_id, q.date], dt.timedelta(minutes=q.time_taken)
+        midnight = dt.datetime.combine(q.date, dt.time()) + dt.timedelta(days=1)
+        free = [t for t in [r.wanted_start, *(e for _, e in busy)] if t >= r.wanted_start and t + length <= midnight
+                and not any(t < e and t + length > s for s, e in busy)]
+        assert r.slot_start == min(free, default=None) and r.slot_end == (min(free) + length if free else None)
+
+
 def test_import_merge_is_idempotent(spark):
     clean_rows, _ = jobs._ingest(spark, SF)
     log = jobs.clean_log(spark, SF)
