@@ -140,6 +140,19 @@ def week_start(c="date") -> F.Column:
     return F.date_sub(F.col(c), F.weekday(F.col(c)))
 
 
+def date_components(df: DataFrame) -> DataFrame:
+    """Calendar parts of every task: the start's hour, and weekday (Monday = 0), its name and the week of the date."""
+    return df.select(
+        "task_id", F.hour("start_time").alias("hour"), F.weekday("date").alias("day_of_week"),
+        F.date_format("date", "EEEE").alias("day_name"), week_start().alias("week_start"))
+
+
+DATE_COMPONENTS_SQL = """
+SELECT task_id, hour(start_time)::INTEGER AS hour, (isodow(date) - 1)::INTEGER AS day_of_week, dayname(date) AS day_name,
+       date_trunc('week', date)::DATE AS week_start FROM clean
+"""
+
+
 def weekly_trend(df: DataFrame, by=BY) -> DataFrame:
     """Per Monday-start week: minutes, hours, completions, tasks, completion % and minutes per task."""
     agg = df.groupBy(*by, week_start().alias("week_start")).agg(

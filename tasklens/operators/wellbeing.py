@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasklens.functions import exact_avg, hour_label, r1
@@ -49,6 +49,23 @@ def weekly_summary(df: DataFrame, as_of: dt.date, by=BY) -> DataFrame:
     )
 
 
+def daily_minutes(df: DataFrame, by=BY) -> DataFrame:
+    """Minutes per logged date, in all (``m``) and in rest categories (``rest``)."""
+    rest = F.when(F.col("category").isin(*REST_CATEGORIES), F.col("time_taken")).otherwise(0.0)
+    return df.groupBy(*by, "date").agg(F.sum("time_taken").alias("m"), F.sum(rest).alias("rest"))
+
+
+def burnout_points() -> Column:
+    """Points from the columns heavy_days, _mean, unlogged_days, _rest and _total; see ``burnout_risk``."""
+    return (
+        F.when(F.col("heavy_days") >= 3, 2).otherwise(0)
+        + F.when(F.col("heavy_days") >= 5, 3).otherwise(0)
+        + F.when(F.col("_mean") > 540, 1).otherwise(0)
+        + F.when(F.col("unlogged_days") >= 3, 1).otherwise(0)
+        + F.when(F.col("_rest") / F.col("_total") < 0.05, 1).otherwise(0)
+    ).cast("int")
+
+
 def burnout_risk(df: DataFrame, as_of: dt.date, by=BY) -> DataFrame:
     """Burnout points and a Low / Medium / High level.
 
@@ -58,10 +75,7 @@ def burnout_risk(df: DataFrame, as_of: dt.date, by=BY) -> DataFrame:
     minutes.  Recent means ``date >= as_of - 13`` with no upper bound.
     """
     start = as_of - _days(13)
-    daily = df.groupBy(*by, "date").agg(
-        F.sum("time_taken").alias("m"),
-        F.sum(F.when(F.col("category").isin(*REST_CATEGORIES), F.col("time_taken")).otherwise(0.0)).alias("rest"),
-    )
+    daily = daily_minutes(df, by)
     recent = F.col("date") >= F.lit(start)
     agg = daily.groupBy(*by).agg(
         F.count_if(recent & (F.col("m") > 480)).alias("heavy_days"),
@@ -70,15 +84,8 @@ def burnout_risk(df: DataFrame, as_of: dt.date, by=BY) -> DataFrame:
         F.sum("rest").alias("_rest"),
         F.sum("m").alias("_total"),
     )
-    unlogged = (F.lit(14) - F.col("_logged")).cast("long")
-    points = (
-        F.when(F.col("heavy_days") >= 3, 2).otherwise(0)
-        + F.when(F.col("heavy_days") >= 5, 3).otherwise(0)
-        + F.when(F.col("_mean") > 540, 1).otherwise(0)
-        + F.when(unlogged >= 3, 1).otherwise(0)
-        + F.when(F.col("_rest") / F.col("_total") < 0.05, 1).otherwise(0)
-    ).cast("int")
-    out = agg.select(*by, "heavy_days", unlogged.alias("unlogged_days"), points.alias("points"))
+    agg = agg.withColumn("unlogged_days", (14 - F.col("_logged")).cast("long"))
+    out = agg.select(*by, "heavy_days", "unlogged_days", burnout_points().alias("points"))
     return out.withColumn(
         "level", F.when(F.col("points") >= 4, "High").when(F.col("points") >= 2, "Medium").otherwise("Low")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklens.operators import (
-    breakdowns, cleaning, features, filters, forecast, insights, rankings, recommend, schedule, scores, series,
+    breakdowns, cleaning, features, filters, forecast, history, insights, rankings, recommend, schedule, scores, series,
     dashboard, models, sketches, wellbeing,
 )
 from tasklens.sources import csv_io, imports, uploads
@@ -120,6 +120,18 @@ def recent_activity(spark, data_dir):
     return breakdowns.recent_activity(clean_log(spark, data_dir), AS_OF)
 
 
+def date_components(spark, data_dir):
+    return breakdowns.date_components(clean_log(spark, data_dir))
+
+
+def context_switches(spark, data_dir):
+    return history.context_switches(clean_log(spark, data_dir))
+
+
+def weekly_review(spark, data_dir):
+    return history.weekly_review(written_clean_log(spark, data_dir))
+
+
 def weekly_trend(spark, data_dir):
     return breakdowns.weekly_trend(clean_log(spark, data_dir))
 
@@ -241,6 +253,10 @@ def burnout_risk(spark, data_dir):
     return wellbeing.burnout_risk(clean_log(spark, data_dir), AS_OF)
 
 
+def burnout_spells(spark, data_dir):
+    return history.burnout_spells(clean_log(spark, data_dir), AS_OF)
+
+
 def workload_advice(spark, data_dir):
     return wellbeing.workload_advice(clean_log(spark, data_dir), AS_OF)
 
