@@ -17,7 +17,7 @@ from tasklens.operators import (
     breakdowns, cleaning, features, filters, forecast, history, insights, rankings, recommend, schedule, scores, series,
     dashboard, models, sketches, wellbeing,
 )
-from tasklens.sources import csv_io, imports, uploads
+from tasklens.sources import csv_io, imports, model_store, uploads
 from tasklens.schema import DEFAULT_AS_OF
 from tasklens.sources.tables import new_version_path, read_table, write_version
 
@@ -473,8 +473,7 @@ def tfidf_vocabulary(spark, data_dir):
 
 
 def tfidf_vectors(spark, data_dir):
-    docs = _docs(written_clean_log(spark, data_dir))
-    return features.tfidf_vectors(docs, features.tfidf_vocabulary(docs, min_df=2))
+    return features.tfidf_vectors(_docs(written_clean_log(spark, data_dir)), min_df=2)
 
 
 def feature_matrix(spark, data_dir):
@@ -511,28 +510,18 @@ def recommendation_reasons(spark, data_dir):
 
 # -- models --------------------------------------------------------------------
 
-def _save_model(spark, model, dictionary, name):
-    """Save a fitted model with its label dictionary under a fresh shared path."""
-    path = new_version_path(spark, name)
-    model.write().save(f"{path}/model")
-    dictionary.write.parquet(f"{path}/dictionary")
-    return path
-
-
 def _completion(spark, data_dir):
     log = clean_log(spark, data_dir)
     dictionary = write_version(features.label_dictionary(log), spark, "label_dictionary")
     feats = write_version(features.model_features(log, dictionary), spark, "model_features")
-    model, metrics = models.train_completion(feats)
-    return model, metrics, dictionary
+    return model_store.fitted("completion_model", feats, dictionary, models.train_completion)
 
 
 def _duration(spark, data_dir):
     log = clean_log(spark, data_dir)
     dictionary = write_version(features.label_dictionary(log), spark, "label_dictionary")
     feats = write_version(models.duration_features(log, dictionary), spark, "duration_features")
-    model, metrics = models.train_duration(feats)
-    return model, metrics, dictionary
+    return model_store.fitted("duration_model", feats, dictionary, models.train_duration)
 
 
 def _no_rows(spark, schema):
@@ -540,29 +529,29 @@ def _no_rows(spark, schema):
 
 
 def train_completion_model(spark, data_dir):
-    """Train the completion forest, save it with its dictionary, and report held-out accuracy."""
-    model, metrics, dictionary = _completion(spark, data_dir)
+    """Train the completion forest, store it with its dictionary, and report held-out accuracy."""
+    model, metrics = _completion(spark, data_dir)[:2]
     if model is None:
         return _no_rows(spark, "rows_train long, rows_test long, accuracy double, majority_share double")
-    _save_model(spark, model, dictionary, "completion_model")
     return metrics
 
 
 def train_duration_model(spark, data_dir):
-    """Train the duration forest, save it with its dictionary, and report held-out MAE."""
-    model, metrics, dictionary = _duration(spark, data_dir)
+    """Train the duration forest, store it with its dictionary, and report held-out MAE."""
+    model, metrics = _duration(spark, data_dir)[:2]
     if model is None:
         return _no_rows(spark, "rows_train long, rows_test long, mae double, baseline_mae double")
-    _save_model(spark, model, dictionary, "duration_model")
     return metrics
 
 
 def predict_completion(spark, data_dir):
+    """Completion chances of the requests, by the model stored for this log, or a new one."""
     model, _, dictionary = _completion(spark, data_dir)
     return models.predict_completion(model, read_table(spark, data_dir, "task_requests"), dictionary)
 
 
 def predict_duration(spark, data_dir):
+    """Minutes that the requests will take, by the model stored for this log, or a new one."""
     model, _, dictionary = _duration(spark, data_dir)
     return models.predict_duration(model, read_table(spark, data_dir, "task_requests"), dictionary)
 

@@ -1,7 +1,7 @@
 """Per-person daily totals kept current while task rows stream in.
 
 Each micro-batch is cleaned with the log's rules, deduplicated against the
-keys already counted, and its partial totals are written to a partition
+keys already counted in the months that it touches, and its partial totals are written to a partition
 named by the batch id.  A replayed batch overwrites only its own partition,
 so a restart never double counts; the current totals are the sum of all
 partitions.  Late rows for any earlier date are simply counted: there is no
@@ -15,8 +15,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklens.operators.cleaning import DEDUP_KEY, apply_defaults, dedup_tasks, is_valid
+from tasklens.operators.cleaning import apply_defaults, dedup_tasks, is_valid
 from tasklens.schema import TASK_SCHEMA
+from tasklens.sources.tables import write_version
+from tasklens.streaming.key_index import remember_keys, unseen_rows, write_partitions
 
 
 def _batch_writer(state_dir: str):
@@ -26,19 +28,12 @@ def _batch_writer(state_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = dedup_tasks(apply_defaults(batch).filter(is_valid()))
-        try:
-            seen = spark.read.parquet(keys_dir).filter(F.col("batch_id") < batch_id).select(*DEDUP_KEY)
-            rows = rows.join(seen, DEDUP_KEY, "left_anti")
-        except Exception as err:  # no earlier batch has written keys yet
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        (rows.select(*DEDUP_KEY).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(keys_dir))
+        rows = write_version(unseen_rows(rows, keys_dir, batch_id), spark, "new_task_rows")
+        remember_keys(rows, keys_dir, batch_id)
         totals = rows.groupBy("user_id", "date").agg(
             F.sum("time_taken").alias("minutes"), F.count(F.lit(1)).alias("tasks"),
             F.count_if("completed").alias("completed"))
-        (totals.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(totals_dir))
+        write_partitions(totals.withColumn("batch_id", F.lit(batch_id)), totals_dir, "batch_id")
 
     return write
 

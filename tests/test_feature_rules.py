@@ -39,12 +39,30 @@ def test_vocabulary_counts_tasks_per_person(tasks):
 def test_vectors_have_unit_length_and_weigh_rare_terms_more(tasks):
     texts = _texts(tasks)
     weights = {}
-    for r in features.tfidf_vectors(texts, features.tfidf_vocabulary(texts, 1, []), []).collect():
+    for r in features.tfidf_vectors(texts, 1, []).collect():
         weights.setdefault(r.task_id, {})[r.term] = r.weight
     assert {k: pytest.approx(1.0) for k in weights} == {k: sum(w * w for w in v.values()) for k, v in weights.items()}
     assert weights[2]["budget"] > weights[2]["plan"]
 
 
+def test_common_terms_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(features, "COMMON_SHARE", 8)
+    texts = spark.createDataFrame([(1, i, f"same word{i % 40}") for i in range(400)], "user_id long, task_id long, text string")
+    got = {(r.task_id, r.term): r.weight for r in features.tfidf_vectors(texts, 1, [], by=()).collect()}
+    idf = {"same": 1.0, "word": math.log(401 / 11) + 1}  # each numbered word, and its pair with "same", is in ten tasks
+    norm = math.sqrt(idf["same"] ** 2 + 2 * idf["word"] ** 2)
+    assert len(got) == 1200 and got[7, "same"] == pytest.approx(idf["same"] / norm)
+    assert got[7, "same word7"] == got[7, "word7"] == pytest.approx(idf["word"] / norm)
+
+
+def test_feature_matrix_holds_codes_levels_and_weights(tasks):
+    matrix = {(r.task_id, r.feature): r.value for r in features.feature_matrix(tasks, features.label_dictionary(tasks), []).collect()}
+    assert [matrix[i, "category"] for i in (1, 2, 3, 4)] == [1.0, 2.0, 1.0, 0.0]  # Coding, Personal, unknown
+    assert matrix[1, "energy_level"] == 4.0 and matrix[1, "focus_level"] == -1.0 and matrix[2, "difficulty"] is None
+    assert matrix[1, "tfidf:plan"] == matrix[4, "tfidf:read"] == 1.0  # the only terms of two tasks
+    assert (1, "tfidf:trip") not in matrix and len(matrix) == 4 * 7 + 4
+
+
 def test_imputed_levels_take_the_persons_median(tasks):
     got = {r.task_id: r for r in features.impute_features(tasks).collect()}
     assert got[3].energy_level == 6.0  # between 4 and 8
