@@ -64,9 +64,10 @@ def features(texts: pa.Array, max_words: int, buckets: int) -> tuple[np.ndarray,
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copies of parts of the batches: some Arrow string kernels misread arrays that begin within a buffer."""
     for batch in batches:
         for start, end in spans(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_pylist(), SLICE_CHARACTERS):
-            yield batch.slice(start, end - start)
+            yield batch.take(pa.array(np.arange(start, end)))
 
 
 def bucket_counts(texts: DataFrame, max_words: int = 1, buckets: int = BUCKETS) -> np.ndarray:

@@ -4,8 +4,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from corpus_samples import odd_docs, prose
 
+from tasklens.llm import importance_resampling
 from tasklens.llm.importance_resampling import resample
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -45,6 +48,16 @@ def test_draw_equals_brute_force(spark):
         assert sorted(map(tuple, resample(*tables, **options).collect()), key=str) == brute_force(docs, target, **options)
 
 
+def test_slices_have_the_features_of_the_whole_batch(monkeypatch):
+    texts = pa.array([prose(30, i) + " ÉTÉ" for i in range(40)] + [None, ""])
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    whole = np.bincount(importance_resampling.features(texts, 2, 100)[0], minlength=100)
+    monkeypatch.setattr(importance_resampling, "SLICE_CHARACTERS", 1000)
+    parts = list(importance_resampling._slices([batch]))
+    counts = [np.bincount(importance_resampling.features(p["text"], 2, 100)[0], minlength=100) for p in parts]
+    assert len(parts) > 5 and (sum(counts) == whole).all()
+
+
 def test_odd_and_empty_tables(odd_docs):
     found = resample(odd_docs, odd_docs.limit(0), percent=100).collect()
     assert sorted(r.rank for r in found if r.rank) == [1, 2, 3, 4]  # the repeated row has a place of its own

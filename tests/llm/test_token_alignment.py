@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 from corpus_samples import odd_docs, prose
 
 from tasklens.llm import token_alignment
@@ -53,8 +54,7 @@ def brute_force(rows):
                    sum(counts[x] for x in links), digest) for doc_id, n_a, n_b, links, digest in found)
 
 
-def test_alignment_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(token_alignment, "SLICE_CHARACTERS", 100)
+def test_alignment_equals_brute_force(spark):
     # texts made up to hold odd spaces, special tokens, emoji, and characters that a model may change
     texts = [None, "", " ", "  two  spaces ", "tab\tand\nline \n end　wide", "<|endoftext|> <s> </s> ok", "a▁b",
              "été \U0001f600\U0001f469‍\U0001f4bb x", "It's 12345 o'clock...", "\r\n\r\n  x", "\x00 \x85 \x1f y",
@@ -65,6 +65,15 @@ def test_alignment_equals_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == brute_force(rows)
 
 
+def test_slices_of_a_batch_are_aligned_like_their_own_tables():
+    ids, texts = pa.array(range(30), pa.int64()), pa.array([prose(20, i) + " été" for i in range(30)])
+    part = pa.RecordBatch.from_arrays([ids, texts], ["doc_id", "text"]).slice(11, 7)
+    rows = token_alignment._slice_rows(0, part["doc_id"], part["text"].to_pylist(), PATH_A, PATH_B).to_pylist()
+    expected = brute_force([(i, texts[i].as_py()) for i in range(11, 18)])
+    assert [(r["doc_id"], r["n_a"], r["n_b"], r["n_groups"], r["groups_sha256"]) for r in rows] == [
+        (*e[:4], e[-1]) for e in expected]
+
+
 def test_odd_and_empty_tables(odd_docs):
     found = token_alignment.align_documents(odd_docs, PATH_A, PATH_B).orderBy("doc_id").collect()
     rows = [tuple(r) for r in found]
