@@ -59,6 +59,19 @@ def _creative_commons_notices() -> list[tuple[str, str]]:
     return found
 
 
+def _short_notices() -> list[tuple[str, str]]:
+    """Licences named in a few words, and their SPDX identifiers."""
+    found = [(name, f"[{text}]") for name, text in (
+        ("MIT", "the MIT License"), ("ISC", "the ISC License"), ("Apache-2.0", "the Apache License 2.0"), ("Apache-2.0", "the Apache 2.0 License"),
+        ("BSD-2-Clause", "the BSD 2-Clause License"), ("BSD-3-Clause", "the BSD 3-Clause License"))]
+    identifiers = {i: i for i in ("MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0")}
+    for short, version in (("GPL", "2"), ("GPL", "3"), ("LGPL", "2.1"), ("LGPL", "3"), ("AGPL", "3")):
+        license = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+        found += [(license, f"[the GNU {short} v{version}]"), (license, f"[the GNU {short}v{version}]")]
+        identifiers |= {license + end: license for end in ("", "-only", "-or-later")}
+    return found + [(license, f"[SPDX-License-Identifier: {i}]") for i, license in identifiers.items()]
+
+
 #: Licence names and wordings of their usual notices.  Words in brackets, three
 #: or more, set a notice apart from those of other licences and versions.
 NOTICES = [
@@ -74,15 +87,17 @@ NOTICES = [
     ("MPL-1.1", "The contents of this file are subject to the [Mozilla Public License Version 1.1]"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]."),
     *_creative_commons_notices(),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee [is hereby granted, provided]"),
+    *_short_notices(),
     ("All-rights-reserved", "[All rights reserved]."),
 ]
 
 
 def _plain(text: Column) -> Column:
-    """Lower case, with common punctuation as spaces."""
+    """Lower case, with common punctuation as spaces, and the label of SPDX identifiers as three words."""
     for mark in '.,;:()[]"/':
         text = F.replace(text, F.lit(mark), F.lit(" "))
-    return F.lower(text)
+    return F.replace(F.lower(text), F.lit("spdx-license-identifier"), F.lit("spdx license identifier"))
 
 
 def _shingles(words: Column) -> Column:

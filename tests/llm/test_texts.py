@@ -29,10 +29,10 @@ def test_rule_ledger_measures_words_and_repeats(spark, text):
 
 def test_licenses_are_found_in_long_texts_only_where_they_are(spark, text):
     rows = [(i, f"{text(300, i)}\n{notice}\n{text(50, i)}") for i, (_, notice) in enumerate(license_scan.NOTICES)]
-    rows += [(100, text(300)), (101, None), (102, ""), (103, "the version of a licensed driver")]
+    rows += [(1000, text(300)), (1001, None), (1002, ""), (1003, "the version of a licensed driver")]
     got = {(r.doc_id, r.license) for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {(i, name) for i, (name, _) in enumerate(license_scan.NOTICES)} <= got
-    assert not [d for d, _ in got if d >= 100]
+    assert not [d for d, _ in got if d >= 1000]
 
 
 def test_reserved_rights_need_no_word_copyright(spark, text):
@@ -55,6 +55,14 @@ def test_related_licenses_are_told_apart(spark, text):
         header.format("Lesser General Public License", "3"): {"LGPL-3.0"},
         header.format("Affero General Public License", "3"): {"AGPL-3.0"},
         "Licensed under CC BY-SA 3.0.": {"CC-BY-SA-3.0"},
+        "Licensed under the MIT license": {"MIT"},
+        "# SPDX-License-Identifier: MIT": {"MIT"},
+        "// SPDX-License-Identifier: Apache-2.0": {"Apache-2.0"},
+        "SPDX-License-Identifier: LGPL-2.1-or-later": {"LGPL-2.1"},
+        "This code is licensed under the GNU GPL v3": {"GPL-3.0"},
+        "Released under the BSD 3-Clause License": {"BSD-3-Clause"},
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": {"ISC"},
         "You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/": set(),
     }
     docs = spark.createDataFrame([(line, f"{text(90, i)}\n{line}\n{text(40, i)}") for i, line in enumerate(lines)], "doc_id string, text string")
