@@ -140,3 +140,14 @@ def test_models_beat_baselines_and_reload(spark, tmp_path):
     minutes = [r.minutes for r in models.predict_duration(dmodel, requests, dictionary).collect()]
     assert all(m % 5 == 0 and 5 <= m <= 480 for m in minutes)
     dictionary.unpersist()
+
+
+def test_training_rows_with_equal_features_become_few_weighted_means(spark):
+    rows = spark.range(3000).selectExpr(
+        "id AS task_id", "cast(id % 3 AS int) AS difficulty", "1 AS category_encoded", "2 AS priority_encoded",
+        "0 AS intent_encoded", "cast(id % 7 + 10 * (id % 3) AS double) AS time_taken")
+    found = models.grouped_durations(rows)
+    assert found.count() <= 3 * models.GROUPS_PER_INPUT
+    totals = {r.difficulty: (r.n, round(r.minutes, 6)) for r in found.groupBy("difficulty").agg(
+        F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("time_taken")).alias("minutes")).collect()}
+    assert totals == {d: (1000, sum(i % 7 + 10 * d for i in range(d, 3000, 3))) for d in range(3)}
