@@ -151,3 +151,7 @@ def test_training_rows_with_equal_features_become_few_weighted_means(spark):
     totals = {r.difficulty: (r.n, round(r.minutes, 6)) for r in found.groupBy("difficulty").agg(
         F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("time_taken")).alias("minutes")).collect()}
     assert totals == {d: (1000, sum(i % 7 + 10 * d for i in range(d, 3000, 3))) for d in range(3)}
+
+
+def test_completion_forest_remembers_the_node_of_each_row(spark):
+    assert models.completion_pipeline().getStages()[-1].getCacheNodeIds()
