@@ -138,3 +138,15 @@ def test_noise_on_a_single_day(spark):
     for method in ("moving_average", "exp_smoothing"):
         values = [r.value for r in forecast.forecast(series, method, 3, seed=1).collect()]
         assert len(values) == 3 and all(v is not None for v in values)
+
+
+def test_vocabulary_counts_the_texts_of_people_with_few_and_with_many_tasks(spark, capsys):
+    rows = [(user, user * 10 + k, "plan trip" if k else "plan") for user in range(1, 1501) for k in range(2)]
+    rows += [(0, 100_000 + k, "read book" if k % 500 == 0 else "read read") for k in range(1500)]
+    vocabulary = features.tfidf_vocabulary(spark.createDataFrame(rows, "user_id long, task_id long, text string"), 2, [])
+    vocabulary.explain()
+    below = capsys.readouterr().out.partition("Generate")[2]
+    assert "user_id" in below.partition("Exchange hashpartitioning(")[2].partition(")")[0]  # a person's texts lie together
+    got = {(r.user_id, r.term): r.df for r in vocabulary.collect()}
+    expected = {(user, "plan"): 2 for user in range(1, 1501)}
+    assert got == expected | {(0, "read"): 1500, (0, "read read"): 1497, (0, "book"): 3, (0, "read book"): 3}
