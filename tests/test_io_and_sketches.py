@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -5,6 +6,7 @@ import pytest
 from conftest import SF, SMALL
 from pyspark.sql import functions as F
 
+from tasklens.operators import sketches
 from tasklens.plans import jobs
 from tasklens.sources import csv_io
 from tasklens.sources.imports import ingest_task_files, validate_files
@@ -104,3 +106,12 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "bad.csv").write_text("task,date\nCall,2024-01-02\n")
     with pytest.raises(ValueError, match="start_time"):
         read_task_csv(spark, str(tmp_path / "bad.csv"))
+
+
+def test_a_month_has_one_sketch_of_its_names(spark, capsys):
+    rows = [(1, dt.date(2024, 1, d), name) for d in (1, 2) for name in ("read", "plan")] + [(1, dt.date(2024, 2, 1), None)]
+    counts = sketches.approx_distinct_tasks(spark.createDataFrame(rows, "user_id long, date date, task string"))
+    counts.explain()
+    sketched, _, names = capsys.readouterr().out.partition("Exchange")
+    assert "approx_count_distinct" in sketched and "approx_count_distinct" not in names
+    assert sorted((r.month.month, r.distinct_tasks, r.tasks) for r in counts.collect()) == [(1, 2, 4), (2, 0, 1)]
