@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tasklens.functions import normalize_name, strip_ws
 from tasklens.operators.cleaning import DEDUP_KEY, dedup_tasks, minutes_after, repair_end_time
-from tasklens.operators.intervals import prefix_stat
+from tasklens.operators.intervals import minute_bucket, prefix_stat
 from tasklens.schema import TASK_COLUMNS
 from tasklens.sources.tables import write_version
 
@@ -30,28 +30,29 @@ REQUESTS_AT_ONCE = 10_000
 def overlap_check(df: DataFrame) -> DataFrame:
     """Per task: how many other tasks of the same person and date collide with it.
 
-    With clean rows (start <= end) the count for a is
-    #{b.start < a.end} - #{b.end <= a.start} + #{zero-length b at a's instant}
-    minus a itself when a has positive length.
+    With clean rows (start <= end) the count for a is #{b.start < a.end} -
+    #{b.end <= a.start}, without a itself.  Starts and ends are counted in one
+    pass over time.  At one instant, ends come first and starts last; a task
+    without length is a start and an end at once and lies between them.
+    ``df`` must be a stored table.
     """
-    rows = df.select("task_id", *KEYS, F.col("start_time").alias("s"), F.col("end_time").alias("e"))
-    starts_before_end = prefix_stat(
-        rows.select(*KEYS, F.col("s").alias("t")), rows.select(*KEYS, F.col("task_id").alias("pid"), F.col("e").alias("t")),
-        KEYS, strict=True).withColumnRenamed("count", "n_start")
-    ends_by_start = prefix_stat(
-        rows.select(*KEYS, F.col("e").alias("t")), rows.select(*KEYS, F.col("task_id").alias("pid"), F.col("s").alias("t")),
-        KEYS, strict=False).withColumnRenamed("count", "n_end")
-    points = rows.filter(F.col("s") == F.col("e")).groupBy(*KEYS, "s").agg(F.count(F.lit(1)).alias("n_point"))
-    joined = (
-        rows.join(starts_before_end.withColumnRenamed("pid", "task_id"), "task_id")
-        .join(ends_by_start.withColumnRenamed("pid", "task_id"), "task_id")
-        .join(points, [*KEYS, "s"], "left")
-    )
-    zero = F.col("s") == F.col("e")
-    n = (F.col("n_start") - F.col("n_end") + F.when(zero, F.col("n_point")).otherwise(0)
-         - F.when(F.col("s") < F.col("e"), 1).otherwise(0))
-    return joined.select("task_id", "user_id", "date", n.cast("long").alias("collisions")).withColumn(
-        "collides", F.col("collisions") > 0)
+    start, end, point = F.col("start_time"), F.col("end_time"), F.col("start_time") == F.col("end_time")
+
+    def event(t, turn, starts, ends):
+        return F.struct(t.alias("t"), F.lit(turn).alias("turn"), F.lit(starts).alias("starts"), F.lit(ends).alias("ends"))
+
+    events = df.select("task_id", *KEYS, F.explode(F.when(point, F.array(event(start, 1, 1, 1))).otherwise(
+        F.array(event(start, 2, 1, 0), event(end, 0, 0, 1)))).alias("e")).select("task_id", *KEYS, "e.*")
+    events = events.withColumn("b", minute_bucket(F.col("t")))
+    minutes = Window.partitionBy(*KEYS).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = events.groupBy(*KEYS, "b").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")).select(
+        *KEYS, "b", *[F.coalesce(F.sum(c).over(minutes), F.lit(0)).alias(f"earlier_{c}") for c in ("starts", "ends")])
+    within = Window.partitionBy(*KEYS, "b").orderBy("t", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    counted = events.select("task_id", *KEYS, "b", "turn", *[F.sum(c).over(within).alias(c) for c in ("starts", "ends")])
+    counted = counted.join(earlier, [*KEYS, "b"])
+    begun, ended = F.col("starts") + F.col("earlier_starts"), F.col("ends") + F.col("earlier_ends")
+    n = F.when(F.col("turn") == 0, begun - 1).when(F.col("turn") == 1, begun - ended).otherwise(-ended)
+    return counted.groupBy("task_id", *KEYS).agg(F.sum(n).alias("collisions")).withColumn("collides", F.col("collisions") > 0)
 
 
 # -- batch admission -------------------------------------------------------------

@@ -17,6 +17,22 @@ def test_overlap_check_matches_pairwise_sql(spark):
     assert sum(r.collisions for r in got.collect()) % 2 == 0
 
 
+def test_overlaps_at_one_instant(spark):
+    """Touching tasks don't collide; a task without length collides only with those that it lies inside."""
+    day = dt.date(2024, 1, 1)
+    at = lambda minute: dt.datetime(2024, 1, 1, 9) + dt.timedelta(minutes=minute)
+    spans = [(0, 30), (30, 60), (30, 30), (30, 30), (15, 45), (45, 45), (45, 120), (60, 60), (119, 120), (120, 130)]
+    rows = [(i, 1, day, at(s), at(e)) for i, (s, e) in enumerate(spans)]
+    log = spark.createDataFrame(rows, "task_id long, user_id long, date date, start_time timestamp_ntz, end_time timestamp_ntz")
+    expected = {i: sum(s < f and e > b for j, (b, f) in enumerate(spans) if j != i) for i, (s, e) in enumerate(spans)}
+    assert {r.task_id: r.collisions for r in schedule.overlap_check(log).collect()} == expected
+
+
+def test_overlap_check_cleans_the_log_once(spark):
+    read = jobs.overlap_check(spark, SF).inputFiles()
+    assert read and not any("task_log" in f for f in read)
+
+
 def test_apply_task_edits_matches_sql(spark):
     expected = duck(SF).execute(with_clean(schedule.APPLY_TASK_EDITS_SQL)).df()
     got = jobs.apply_task_edits(spark, SF).drop("tags")
