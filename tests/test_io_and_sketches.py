@@ -34,6 +34,17 @@ def test_export_text_columns(spark):
     assert set(r.completed for r in out.select("completed").distinct().collect()) <= {"True", "False"}
 
 
+def test_export_cleans_the_log_once(spark):
+    read = jobs.export_snapshot(spark, SMALL).inputFiles()
+    assert read and not any("task_log" in f for f in read)
+
+
+def test_uploads_are_parsed_once(spark):
+    lines = jobs.read_table(spark, SMALL, "task_imports")
+    clean, quarantine = ingest_task_files(lines)
+    assert set(clean.inputFiles()) == set(quarantine.inputFiles()) != set(lines.inputFiles())
+
+
 def test_approx_quantiles_within_rank_error(spark):
     log = jobs.clean_log(spark, SF)
     got = {(r.user_id, r.category): r for r in jobs.approx_duration_quantiles(spark, SF).collect()}
