@@ -27,8 +27,9 @@ def _batch_writer(state_dir: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = dedup_tasks(apply_defaults(batch).filter(is_valid()))
-        rows = write_version(unseen_rows(rows, keys_dir, batch_id), spark, "new_task_rows")
+        # unseen_rows first looks for the batch's months, so repeated rows are removed after it, once
+        rows = unseen_rows(apply_defaults(batch).filter(is_valid()), keys_dir, batch_id)
+        rows = write_version(dedup_tasks(rows), spark, "new_task_rows")
         remember_keys(rows, keys_dir, batch_id)
         totals = rows.groupBy("user_id", "date").agg(
             F.sum("time_taken").alias("minutes"), F.count(F.lit(1)).alias("tasks"),
