@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tasklens.operators import sketches
 from tasklens.plans import jobs
 from tasklens.sources import csv_io
-from tasklens.sources.imports import ingest_task_files, validate_files
+from tasklens.sources.imports import classify_lines, ingest_task_files, validate_files
 
 
 def test_export_round_trip(spark):
@@ -39,6 +39,11 @@ def test_export_cleans_the_log_once(spark):
     assert read and not any("task_log" in f for f in read)
 
 
+def test_uploads_are_dealt_out_before_they_are_sorted(spark):
+    plan = classify_lines(jobs.read_table(spark, SMALL, "task_imports"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [file_id" in plan[plan.rindex("Aggregate [file_id"):]
+
+
 def test_uploads_are_parsed_once(spark):
     lines = jobs.read_table(spark, SMALL, "task_imports")
     clean, quarantine = ingest_task_files(lines)
