@@ -150,3 +150,17 @@ def test_vocabulary_counts_the_texts_of_people_with_few_and_with_many_tasks(spar
     got = {(r.user_id, r.term): r.df for r in vocabulary.collect()}
     expected = {(user, "plan"): 2 for user in range(1, 1501)}
     assert got == expected | {(0, "read"): 1500, (0, "read read"): 1497, (0, "book"): 3, (0, "read book"): 3}
+
+
+def test_terms_of_texts_never_travel(spark, capsys, tmp_path):
+    rows = [(1, 1, "plan trip plan trip"), (1, 2, "plan"), (1, 3, ""), (1, 4, None), (2, 5, "trip")]
+    spark.createDataFrame(rows, "user_id long, task_id long, text string").write.parquet(str(tmp_path / "texts"))
+    vectors = features.tfidf_vectors(spark.read.parquet(str(tmp_path / "texts")), 1, [])
+    vectors.explain()
+    above = capsys.readouterr().out.partition("Generate inline")[0]
+    assert "Window" in above and "Exchange" not in above
+    got = {(r.task_id, r.term): r.weight for r in vectors.collect()}
+    idf = {"plan": math.log(5 / 3) + 1, "trip": math.log(5 / 2) + 1}  # of four texts, two and one have the word
+    raw = {"plan": 2 * idf["plan"], "trip": 2 * idf["trip"], "plan trip": 2 * idf["trip"], "trip plan": idf["trip"]}
+    norm = math.sqrt(sum(w * w for w in raw.values()))
+    assert got == {(1, t): pytest.approx(w / norm) for t, w in raw.items()} | {(2, "plan"): 1.0, (5, "trip"): 1.0}
