@@ -164,3 +164,13 @@ def test_terms_of_texts_never_travel(spark, capsys, tmp_path):
     raw = {"plan": 2 * idf["plan"], "trip": 2 * idf["trip"], "plan trip": 2 * idf["trip"], "trip plan": idf["trip"]}
     norm = math.sqrt(sum(w * w for w in raw.values()))
     assert got == {(1, t): pytest.approx(w / norm) for t, w in raw.items()} | {(2, "plan"): 1.0, (5, "trip"): 1.0}
+
+
+def test_texts_of_a_whole_table_are_cut_by_more_tasks_the_more_there_are(spark, capsys, monkeypatch):
+    monkeypatch.setattr(features, "TEXTS_AT_ONCE", 2)
+    texts = spark.createDataFrame([(i, "plan trip") for i in range(400)], "task_id long, text string")
+    vectors = features.tfidf_vectors(texts, 2, [], by=())
+    vectors.explain()
+    above = capsys.readouterr().out.partition("Generate inline")[2]
+    assert ", 201)" in above.partition("Exchange hashpartitioning(_part")[2].partition("REPARTITION_BY_NUM")[0]
+    assert vectors.count() == 1200
