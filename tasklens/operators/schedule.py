@@ -25,6 +25,8 @@ from tasklens.sources.tables import write_version
 KEYS = ["user_id", "date"]
 #: Rejected requests of one day that are handled in one task.
 REQUESTS_AT_ONCE = 10_000
+#: Requests, mostly of different days, that one call of a Python function handles on average.
+REQUESTS_IN_CALL = 5_000
 
 
 def overlap_check(df: DataFrame) -> DataFrame:
@@ -108,25 +110,34 @@ def overlap_groups(rows: DataFrame, pid: str) -> DataFrame:
     return rows.join(group.toDF(pid, "group"), pid)
 
 
+def _batch(keys: list[str], rows: int):
+    """A number that deals groups of ``keys``, with ``rows`` requests in all, to calls: most groups are too small for one each."""
+    return F.pmod(F.xxhash64(*keys), F.lit(rows // REQUESTS_IN_CALL + 1))
+
+
+def _groups(frame: pd.DataFrame, keys: list[str]):
+    """(key, rows) of each group of ``frame``, which is sorted by ``keys``."""
+    columns = [frame[k].to_numpy("int64") for k in keys]
+    changes = np.any([c[1:] != c[:-1] for c in columns], axis=0) if len(frame) else []
+    begins = [0, *(np.flatnonzero(changes) + 1).tolist(), len(frame)]
+    return [(tuple(int(c[a]) for c in columns), slice(a, b)) for a, b in zip(begins, begins[1:]) if a < b]
+
+
 _FOLD_SCHEMA = StructType([StructField("request_id", LongType()), StructField("accepted", BooleanType())])
 
 
-def _admit_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
+def _admitted(s_arr: np.ndarray, e_arr: np.ndarray) -> np.ndarray:
     """Greedy one-by-one admission of requests that overlap, directly or through others.
 
     Accepted intervals of positive length never overlap one another, so they
     are kept sorted by start and only the nearest one needs checking.
     """
-    pdf = pdf.sort_values("request_id")
     starts: list[int] = []
     ends: list[int] = []
     points: list[int] = []
     reversed_: list[tuple[int, int]] = []
-    out = np.zeros(len(pdf), dtype=bool)
-    s_arr = pdf["s"].to_numpy(dtype="int64")
-    e_arr = pdf["e"].to_numpy(dtype="int64")
-    for k in range(len(pdf)):
-        s, e = int(s_arr[k]), int(e_arr[k])
+    out = np.zeros(len(s_arr), dtype=bool)
+    for k, (s, e) in enumerate(zip(s_arr.tolist(), e_arr.tolist())):
         idx = bisect.bisect_left(starts, e)
         hit = idx > 0 and ends[idx - 1] > s
         if not hit and s < e:
@@ -144,6 +155,17 @@ def _admit_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
             bisect.insort(points, s)
         else:
             reversed_.append((s, e))
+    return out
+
+
+def _admit_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Admit the requests of each group (user_id, day, group) in the order of their ids."""
+    keys = ["user_id", "day", "group"]
+    pdf = pdf.sort_values([*keys, "request_id"])
+    s, e = pdf["s"].to_numpy("int64"), pdf["e"].to_numpy("int64")
+    out = np.zeros(len(pdf), dtype=bool)
+    for _, rows in _groups(pdf, keys):
+        out[rows] = _admitted(s[rows], e[rows])
     return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(dtype="int64"), "accepted": out})
 
 
@@ -173,8 +195,10 @@ def admit_requests(log: DataFrame, requests: DataFrame) -> DataFrame:
     group = [*KEYS, "group"]
     sizes = write_version(grouped.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")), spark, "overlap_sizes")
     crowded = grouped.join(sizes.filter("_n > 1").select(*group), group, "left_semi").select(
-        *group, "request_id", _micros("start_time").alias("s"), _micros("end_time").alias("e"))
-    folded = crowded.groupBy(*group).applyInPandas(_admit_in_order, _FOLD_SCHEMA)
+        "user_id", F.unix_date("date").alias("day"), _micros("group").alias("group"), "request_id",
+        _micros("start_time").alias("s"), _micros("end_time").alias("e"))
+    n = sizes.filter("_n > 1").agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    folded = crowded.groupBy(_batch(["user_id", "day", "group"], n).alias("batch")).applyInPandas(_admit_in_order, _FOLD_SCHEMA)
     alone = grouped.join(sizes.filter("_n = 1").select(*group), group, "left_semi").select("request_id", F.lit(True).alias("accepted"))
     admitted = write_version(folded.unionByName(alone), spark, "admitted_requests")
     status = (
@@ -192,19 +216,24 @@ _SLOTS = "request_id long, slot long"
 
 
 def _first_free(requests: pd.DataFrame, busy: pd.DataFrame) -> pd.DataFrame:
-    """The earliest start, at or after the wanted one, from which a request's length is free.
+    """The earliest start, at or after the wanted one, from which a request's length is free on its day.
 
     A length L starting at t hits the interval (s, e) iff s - L < t < e.  Taken
     by s, the first interval that leaves room before it ends the search.
     """
-    busy = busy.sort_values("s")
-    starts = np.append(busy["s"].to_numpy("int64"), np.iinfo("int64").max)
-    reached = np.maximum.accumulate(np.append(np.iinfo("int64").min, busy["e"].to_numpy("int64")))
+    keys = ["user_id", "day", "part"]
+    requests, busy = requests.sort_values(keys), busy.sort_values([*keys, "s"])
+    days, s, e = dict(_groups(busy, keys)), busy["s"].to_numpy("int64"), busy["e"].to_numpy("int64")
+    wanted, lengths = requests["wanted"].to_numpy("int64"), requests["length"].to_numpy("int64")
     slots = []
-    for wanted, length in zip(requests["wanted"], requests["length"]):
-        at = np.maximum(reached, wanted)
-        slots.append(int(at[np.argmax(starts - length >= at)]))
-    return pd.DataFrame({"request_id": requests["request_id"], "slot": slots})
+    for key, rows in _groups(requests, keys):
+        taken = days.get(key, slice(0, 0))
+        starts = np.append(s[taken], np.iinfo("int64").max)
+        reached = np.maximum.accumulate(np.append(np.iinfo("int64").min, e[taken]))
+        for first, length in zip(wanted[rows], lengths[rows]):
+            at = np.maximum(reached, first)
+            slots.append(int(at[np.argmax(starts - length >= at)]))
+    return pd.DataFrame({"request_id": requests["request_id"].to_numpy("int64"), "slot": np.array(slots, dtype="int64")})
 
 
 def suggest_free_slots(log: DataFrame, requests: DataFrame, status: DataFrame) -> DataFrame:
@@ -233,11 +262,12 @@ def suggest_free_slots(log: DataFrame, requests: DataFrame, status: DataFrame) -
     merged = overlap_groups(forward, "id").groupBy(*KEYS, "group").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     spans = merged.select(*KEYS, "lo", "hi").unionByName(busy.filter("lo >= hi").select(*KEYS, "lo", "hi").distinct())
     spans = spans.select(*KEYS, _micros("lo").alias("s"), _micros("hi").alias("e")).join(sizes, KEYS)
-    spans = spans.select(F.col("user_id").alias("u"), F.col("date").alias("d"), "s", "e",
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("p"))
+    key, day = ["user_id", "day", "part"], F.unix_date("date").alias("day")
+    spans = spans.select("user_id", day, "s", "e", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     parted = asked.filter("length IS NOT NULL").join(sizes, KEYS).withColumn("part", F.pmod(F.xxhash64("request_id"), F.col("parts")))
-    parted = parted.select("request_id", *KEYS, "part", "length", _micros("wanted_start").alias("wanted"))
-    found = parted.groupBy(*KEYS, "part").cogroup(spans.groupBy("u", "d", "p")).applyInPandas(_first_free, _SLOTS)
+    parted = parted.select("request_id", "user_id", day, "part", "length", _micros("wanted_start").alias("wanted"))
+    batch = _batch(key, asked.count()).alias("batch")
+    found = parted.groupBy(batch).cogroup(spans.groupBy(batch)).applyInPandas(_first_free, _SLOTS)
     fits = F.col("slot") + F.col("length") <= F.unix_micros(F.date_add("date", 1).cast("timestamp"))
     start = F.when(fits, F.timestamp_add("MICROSECOND", F.col("slot") - _micros("wanted_start"), F.col("wanted_start")))
     return asked.join(found, "request_id", "left").withColumn("slot_start", start).select(

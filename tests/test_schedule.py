@@ -207,3 +207,17 @@ def test_refresh_sees_each_step_of_the_one_before(spark):
         1: "collision", 2: "accepted", 3: "accepted", 4: "accepted", 5: "accepted"}
     same, _ = schedule.refresh_log(log, edits.limit(0), ingest_task_files(lines.limit(0))[0], requests.limit(0), first)
     assert sorted(same.drop("source").collect()) == sorted(log.collect())
+
+
+def test_one_call_handles_many_days():
+    import pandas as pd
+
+    requests = pd.DataFrame([(1, 1, 10, 5, 1, 5, 9), (1, 1, 10, 5, 2, 8, 12), (1, 1, 11, 5, 3, 8, 12), (2, 2, 10, 5, 4, 5, 9)],
+                            columns=["batch", "user_id", "day", "group", "request_id", "s", "e"])
+    admitted = schedule._admit_in_order(requests)
+    assert dict(zip(admitted["request_id"], admitted["accepted"])) == {1: True, 2: False, 3: True, 4: True}
+    asked = pd.DataFrame([(1, 1, 10, 0, 4, 5), (2, 1, 11, 0, 4, 5), (3, 1, 12, 0, 4, 5), (4, 1, 10, 0, 3, 8)],
+                         columns=["request_id", "user_id", "day", "part", "length", "wanted"])
+    busy = pd.DataFrame([(1, 11, 0, 2, 20), (1, 10, 0, 13, 15), (1, 10, 0, 5, 10)], columns=["user_id", "day", "part", "s", "e"])
+    slots = schedule._first_free(asked, busy)
+    assert dict(zip(slots["request_id"], slots["slot"])) == {1: 15, 2: 20, 3: 5, 4: 10}
